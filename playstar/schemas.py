@@ -137,9 +137,9 @@ TABLES: dict[str, StructType] = {
 
 
 def max_bytes(field: StructField) -> int | None:
-    """Width limit of a string column in UTF-8 bytes, or None for other types."""
-    if isinstance(field.dataType, StringType):
-        return int(field.metadata.get("max_bytes", DEFAULT_STRING_BYTES))
+    """Width limit of a string column in UTF-8 bytes, or None when it has none."""
+    if isinstance(field.dataType, StringType) and "max_bytes" in field.metadata:
+        return int(field.metadata["max_bytes"])
     return None
 
 
