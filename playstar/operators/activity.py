@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.calendar import MS_PER_DAY, event_day, floor_div, month_of, week_start, year_of
 from playstar.operators.sequences import gap_sessions, value_runs
+from playstar.operators.star import event_day_sql, wall_clock_sql
 
 PLAY_PAGE = "PlaySong"
 VISIT_GAP_MS = 1_800_000
@@ -259,3 +260,112 @@ def merge_user_dimension(current: DataFrame, updates: DataFrame) -> DataFrame:
     key = F.struct(-F.col("last_seen"), nulls_last("level"), nulls_last("last_name"), nulls_last("first_name"), nulls_last("gender"))
     merged = both.groupBy("user_id").agg(F.min_by(F.struct(*cols), key).alias("_r"))
     return merged.select("user_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+# Reference SQL (DuckDB dialect) over ``listen_events``, used by the tests.
+
+_KNOWN_SQL = "SELECT * FROM listen_events WHERE userId IS NOT NULL AND ts IS NOT NULL"
+_DAY = event_day_sql("ts")
+_WALL = wall_clock_sql("ts")
+
+SESSION_SUMMARY_SQL = """
+SELECT sessionId AS session_id, max(userId) AS user_id, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) AS events, count(*) FILTER (WHERE page = 'PlaySong') AS plays,
+       count(DISTINCT CASE WHEN page = 'PlaySong' AND song IS NOT NULL AND artist IS NOT NULL
+                           THEN struct_pack(s := song, a := artist) END) AS distinct_songs
+FROM listen_events GROUP BY sessionId"""
+
+USER_VISITS_SQL = f"""
+WITH r AS (SELECT userId AS user_id, ts, page FROM ({_KNOWN_SQL})),
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w > 1800000 THEN 1 ELSE 0 END AS nv
+      FROM r WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+v AS (SELECT *, sum(nv) OVER (PARTITION BY user_id ORDER BY ts, nv DESC ROWS UNBOUNDED PRECEDING) AS vid FROM g)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS events,
+       count(*) FILTER (WHERE page = 'PlaySong') AS plays
+FROM v GROUP BY user_id, vid"""
+
+DAILY_ACTIVE_USERS_SQL = f"""
+SELECT {_DAY} AS day, count(DISTINCT userId) AS active_users,
+       count(*) FILTER (WHERE page = 'PlaySong') AS play_events
+FROM ({_KNOWN_SQL}) GROUP BY 1"""
+
+MONTHLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, count(DISTINCT userId) AS active_users
+FROM (SELECT userId, {_WALL} AS t FROM ({_KNOWN_SQL})) GROUP BY 1, 2"""
+
+RETENTION_COHORTS_SQL = f"""
+WITH uw AS (SELECT DISTINCT userId AS u, CAST(date_trunc('week', {_DAY}) AS DATE) AS wk FROM ({_KNOWN_SQL})),
+c AS (SELECT u, min(wk) AS cw FROM uw GROUP BY u),
+s AS (SELECT cw, count(*) AS cohort_size FROM c GROUP BY cw)
+SELECT c.cw AS cohort_week, CAST((uw.wk - c.cw) // 7 AS INTEGER) AS week_offset, count(*) AS active_users,
+       s.cohort_size
+FROM uw JOIN c USING (u) JOIN s ON s.cw = c.cw GROUP BY c.cw, uw.wk, s.cohort_size"""
+
+LISTENING_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT userId AS u, {_DAY} AS day FROM ({_KNOWN_SQL}) WHERE page = 'PlaySong'),
+i AS (SELECT u, day, day - CAST(row_number() OVER (PARTITION BY u ORDER BY day) AS INTEGER) AS isl FROM d),
+s AS (SELECT u, isl, min(day) AS st, count(*) AS n FROM i GROUP BY u, isl)
+SELECT u AS user_id, CAST(max(n) AS INTEGER) AS longest_days, first(st ORDER BY n DESC, st) AS streak_start,
+       CAST(sum(n) AS BIGINT) AS active_days
+FROM s GROUP BY u"""
+
+CHURNED_USERS_SQL = """
+WITH u AS (
+    SELECT userId AS user_id, count(*) AS events, count(*) FILTER (WHERE page = 'CancelDone') AS c,
+           min(ts) FILTER (WHERE page = 'CancelDone') AS churn_ts
+    FROM listen_events WHERE userId IS NOT NULL GROUP BY 1)
+SELECT user_id, churn_ts,
+       (SELECT count(*) FROM listen_events e
+        WHERE e.userId = u.user_id AND e.page = 'PlaySong' AND e.ts < u.churn_ts) AS plays_before,
+       events
+FROM u WHERE c > 0"""
+
+USERS_CURRENT_LEVEL_SQL = f"""
+SELECT userId AS user_id, first(level ORDER BY ts DESC, level) AS level, max(ts) AS as_of
+FROM ({_KNOWN_SQL}) WHERE level IS NOT NULL GROUP BY 1"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH r AS (SELECT userId AS u, ts, level FROM ({_KNOWN_SQL}) WHERE level IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY u ORDER BY ts, level) AS rn FROM r),
+g AS (SELECT *, CASE WHEN lag(level) OVER (PARTITION BY u ORDER BY rn) = level THEN 0 ELSE 1 END AS nv FROM o),
+s AS (SELECT *, sum(nv) OVER (PARTITION BY u ORDER BY rn) AS sp FROM g),
+p AS (SELECT u, sp, level, min(ts) AS vf, count(*) AS ev FROM s GROUP BY u, sp, level)
+SELECT u AS user_id, level, vf AS valid_from, lead(vf) OVER (PARTITION BY u ORDER BY sp) AS valid_to, ev AS events
+FROM p"""
+
+FREE_TO_PAID_CONVERSION_SQL = f"""
+WITH r AS (SELECT userId AS u, ts, level FROM ({_KNOWN_SQL}) WHERE level IS NOT NULL),
+f AS (SELECT u, min(ts) AS ft FROM r GROUP BY u),
+x AS (SELECT f.u, f.ft,
+             (SELECT min(ts) FROM r WHERE r.u = f.u AND r.level = 'paid') AS fp,
+             (SELECT bool_and(level = 'free') FROM r WHERE r.u = f.u AND r.ts = f.ft) AS all_free
+      FROM f)
+SELECT u AS user_id, ft AS first_free_ts, fp AS first_paid_ts, (fp - ft) // 86400000 AS days_to_convert
+FROM x WHERE all_free AND fp > ft"""
+
+UPGRADE_FUNNEL_SQL = f"""
+WITH r AS (SELECT userId AS u, ts, page, level FROM ({_KNOWN_SQL})),
+o AS (SELECT u, min(ts) AS ot FROM r WHERE page = 'GoPremium' GROUP BY u),
+c AS (SELECT r.u, min(r.ts) AS ct FROM r JOIN o ON r.u = o.u
+      WHERE r.page = 'ConfirmPremium' AND r.ts >= o.ot GROUP BY r.u),
+p AS (SELECT DISTINCT r.u FROM r JOIN c ON r.u = c.u
+      WHERE r.page = 'PlaySong' AND r.level = 'paid' AND r.ts >= c.ct)
+SELECT 1 AS step, 'active' AS step_name, (SELECT count(DISTINCT u) FROM r) AS users
+UNION ALL SELECT 2, 'opened', (SELECT count(*) FROM o)
+UNION ALL SELECT 3, 'confirmed', (SELECT count(*) FROM c)
+UNION ALL SELECT 4, 'paid_play', (SELECT count(*) FROM p)"""
+
+ADS_PER_FREE_USER_MONTH_SQL = f"""
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month,
+       count(*) FILTER (WHERE page = 'Ad') AS ads, count(DISTINCT userId) AS free_users,
+       count(*) FILTER (WHERE page = 'Ad') / count(DISTINCT userId) AS ads_per_free_user
+FROM (SELECT userId, page, {_WALL} AS t FROM ({_KNOWN_SQL}) WHERE level = 'free') GROUP BY 1, 2"""
+
+USER_DIMENSION_UPSERT_SQL = f"""
+SELECT userId AS user_id,
+       first(firstName ORDER BY ts DESC, level NULLS LAST, lastName NULLS LAST, firstName NULLS LAST, gender NULLS LAST) AS first_name,
+       first(lastName ORDER BY ts DESC, level NULLS LAST, lastName NULLS LAST, firstName NULLS LAST, gender NULLS LAST) AS last_name,
+       first(gender ORDER BY ts DESC, level NULLS LAST, lastName NULLS LAST, firstName NULLS LAST, gender NULLS LAST) AS gender,
+       first(level ORDER BY ts DESC, level NULLS LAST, lastName NULLS LAST, firstName NULLS LAST, gender NULLS LAST) AS level,
+       max(ts) AS last_seen
+FROM ({_KNOWN_SQL}) GROUP BY 1"""

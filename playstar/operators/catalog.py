@@ -122,3 +122,58 @@ def song_conformed(songs: DataFrame) -> DataFrame:
         F.sum("_n").cast("long").alias("records"),
         F.count(F.lit(1)).alias("variants"),
     ).select("song_id", *[F.col(f"_best.{c}").alias(c) for c in tuple_cols], "records", "variants")
+
+
+# Reference SQL (DuckDB dialect) over ``catalog_songs``.
+
+CATALOG_YEAR_PROFILE_SQL = """
+SELECT year, count(DISTINCT song_id) AS songs, count(DISTINCT artist_id) AS artists,
+       avg(CAST(duration AS DOUBLE)) AS avg_duration
+FROM catalog_songs GROUP BY year"""
+
+ARTIST_GEO_GRID_SQL = """
+SELECT CAST(floor(CAST(artist_latitude AS DOUBLE) / 10) * 10 AS INTEGER) AS lat_cell,
+       CAST(floor(CAST(artist_longitude AS DOUBLE) / 10) * 10 AS INTEGER) AS lon_cell,
+       count(DISTINCT artist_id) AS artists, count(DISTINCT song_id) AS songs
+FROM catalog_songs WHERE artist_latitude IS NOT NULL AND artist_longitude IS NOT NULL GROUP BY 1, 2"""
+
+SONG_ID_CONFLICTS_SQL = """
+SELECT song_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS variants
+FROM (SELECT song_id, num_songs, title, artist_name, artist_latitude, year, duration, artist_id,
+             artist_longitude, artist_location, count(*) AS n
+      FROM catalog_songs GROUP BY ALL)
+GROUP BY song_id HAVING count(*) >= 2"""
+
+ARTIST_CONFLICTS_SQL = """
+SELECT 'id' AS kind, artist_id AS value, count(*) AS variants
+FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM catalog_songs)
+GROUP BY artist_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'name', artist_name, count(DISTINCT artist_id) FROM catalog_songs
+GROUP BY artist_name HAVING count(DISTINCT artist_id) >= 2"""
+
+ARTIST_CONFORMED_SQL = """
+WITH n AS (SELECT artist_id, artist_name, count(*) AS c FROM catalog_songs GROUP BY 1, 2),
+nm AS (SELECT artist_id, first(artist_name ORDER BY c DESC, artist_name) AS artist_name FROM n GROUP BY 1),
+l AS (SELECT artist_id, artist_location, count(*) AS c FROM catalog_songs
+      WHERE artist_location IS NOT NULL AND artist_location <> '' GROUP BY 1, 2),
+lm AS (SELECT artist_id, first(artist_location ORDER BY c DESC, artist_location) AS loc FROM l GROUP BY 1),
+g AS (SELECT artist_id, artist_latitude AS la, artist_longitude AS lo, count(*) AS c FROM catalog_songs
+      WHERE artist_latitude IS NOT NULL AND artist_longitude IS NOT NULL GROUP BY 1, 2, 3),
+gm AS (SELECT artist_id, first(la ORDER BY c DESC, la, lo) AS la, first(lo ORDER BY c DESC, la, lo) AS lo
+       FROM g GROUP BY 1),
+a AS (SELECT artist_id, count(DISTINCT song_id) AS songs, bool_or(artist_location = '') AS has_empty
+      FROM catalog_songs GROUP BY 1)
+SELECT a.artist_id, nm.artist_name, coalesce(lm.loc, CASE WHEN a.has_empty THEN '' END) AS artist_location,
+       gm.la AS artist_latitude, gm.lo AS artist_longitude, a.songs
+FROM a JOIN nm USING (artist_id) LEFT JOIN lm USING (artist_id) LEFT JOIN gm USING (artist_id)"""
+
+SONG_CONFORMED_SQL = """
+WITH t AS (SELECT song_id, artist_id, title, year, duration, count(*) AS n FROM catalog_songs GROUP BY ALL)
+SELECT song_id,
+       first(artist_id ORDER BY n DESC, year DESC, duration, artist_id, title) AS artist_id,
+       first(title ORDER BY n DESC, year DESC, duration, artist_id, title) AS title,
+       first(year ORDER BY n DESC, year DESC, duration, artist_id, title) AS year,
+       first(duration ORDER BY n DESC, year DESC, duration, artist_id, title) AS duration,
+       CAST(sum(n) AS BIGINT) AS records, count(*) AS variants
+FROM t GROUP BY song_id"""

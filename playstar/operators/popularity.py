@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.calendar import event_day, month_of, week_start, year_of
 from playstar.operators.sequences import consecutive_pairs
+from playstar.operators.star import SONGPLAYS_CTE_SQL, event_day_sql, wall_clock_sql
 
 PLAY_PAGE = "PlaySong"
 
@@ -119,3 +120,66 @@ def plays_by_level_month(songplays: DataFrame) -> DataFrame:
     return plays.groupBy(year_of("start_time").alias("year"), month_of("start_time").alias("month"), "level").agg(
         F.count(F.lit(1)).alias("plays")
     )
+
+
+# Reference SQL (DuckDB dialect) over ``listen_events`` and ``catalog_songs``.
+
+_LOGGED_PLAYS_SQL = """
+SELECT * FROM listen_events
+WHERE page = 'PlaySong' AND userId IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL"""
+
+TOP_SONGS_PER_DAY_SQL = f"""
+WITH c AS (SELECT {event_day_sql("ts")} AS day, song, artist, count(*) AS plays
+           FROM ({_LOGGED_PLAYS_SQL}) WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY plays DESC, song, artist) AS rk FROM c)
+SELECT day, CAST(rk AS INTEGER) AS rank, song, artist, plays FROM r WHERE rk <= 5"""
+
+TOP_ARTISTS_PER_MONTH_SQL = f"""
+WITH {SONGPLAYS_CTE_SQL},
+c AS (SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, artist_id, count(*) AS plays
+      FROM (SELECT artist_id, {wall_clock_sql("start_time")} AS t FROM songplays WHERE start_time IS NOT NULL)
+      GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY year, month ORDER BY plays DESC, artist_id) AS rk FROM c)
+SELECT year, month, CAST(rk AS INTEGER) AS rank, artist_id, plays FROM r WHERE rk <= 10"""
+
+SONG_WEEKLY_TREND_SQL = f"""
+WITH {SONGPLAYS_CTE_SQL},
+w AS (SELECT song_id, CAST(date_trunc('week', {event_day_sql("start_time")}) AS DATE) AS wk, count(*) AS plays
+      FROM songplays WHERE start_time IS NOT NULL GROUP BY 1, 2)
+SELECT a.song_id, a.wk AS week_start, a.plays, coalesce(b.plays, 0) AS prev_plays
+FROM w a LEFT JOIN w b ON a.song_id = b.song_id AND b.wk = a.wk - 7"""
+
+NEXT_SONG_TRANSITIONS_SQL = f"""
+WITH p AS (SELECT sessionId, ts, iteminSession, song, artist
+           FROM (SELECT DISTINCT * FROM listen_events)
+           WHERE page = 'PlaySong' AND userId IS NOT NULL AND ts IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL),
+n AS (SELECT song AS from_song, artist AS from_artist, lead(song) OVER w AS to_song, lead(artist) OVER w AS to_artist,
+             lead(1) OVER w AS has_next
+      FROM p WINDOW w AS (PARTITION BY sessionId ORDER BY ts, iteminSession, song, artist))
+SELECT from_song, from_artist, to_song, to_artist, count(*) AS transitions FROM n WHERE has_next IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
+
+LISTENERS_PER_SONG_SQL = f"""
+SELECT song, artist, count(DISTINCT userId) AS listeners, count(*) AS play_events
+FROM ({_LOGGED_PLAYS_SQL}) GROUP BY 1, 2"""
+
+USER_AGENT_PLATFORMS_SQL = """
+SELECT CASE WHEN userAgent IS NULL THEN NULL
+            WHEN contains(userAgent, 'iPhone') THEN 'iOS'
+            WHEN contains(userAgent, 'Android') THEN 'Android'
+            WHEN contains(userAgent, 'Windows') THEN 'Windows'
+            WHEN contains(userAgent, 'Mac OS X') THEN 'Mac'
+            WHEN contains(userAgent, 'Linux') OR contains(userAgent, 'X11') THEN 'Linux'
+            ELSE 'Other' END AS platform,
+       count(*) AS events, count(DISTINCT userId) AS users
+FROM listen_events GROUP BY 1"""
+
+PLAYS_BY_LOCATION_SQL = """
+SELECT location, count(*) AS play_events, count(DISTINCT userId) AS listeners
+FROM listen_events WHERE page = 'PlaySong' AND userId IS NOT NULL GROUP BY 1"""
+
+PLAYS_BY_LEVEL_MONTH_SQL = f"""
+WITH {SONGPLAYS_CTE_SQL}
+SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, level, count(*) AS plays
+FROM (SELECT level, {wall_clock_sql("start_time")} AS t FROM songplays WHERE start_time IS NOT NULL)
+GROUP BY 1, 2, 3"""

@@ -156,3 +156,19 @@ def song_length_mismatch(events: DataFrame, catalog: DataFrame, tolerance_s: flo
     return plays.groupBy("song_id").agg(
         F.count(F.lit(1)).alias("plays"), F.count_if(F.coalesce(off, F.lit(True))).alias("mismatched")
     )
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+
+DEDUPE_EVENTS_SQL = "SELECT DISTINCT * FROM listen_events"
+
+REDELIVERED_LOG_LINES_SQL = """
+SELECT line, count(*) AS copies, min(file_path) AS first_file, max(file_path) AS last_file
+FROM log_lines WHERE NOT regexp_matches(line, '^\\s*$') GROUP BY line HAVING count(*) >= 2"""
+
+SONG_LENGTH_MISMATCH_SQL = """
+SELECT c.song_id, count(*) AS plays,
+       count(*) FILTER (WHERE e.length IS NULL
+                        OR abs(CAST(e.length AS DOUBLE) - CAST(c.duration AS DOUBLE)) > 1.0) AS mismatched
+FROM listen_events e JOIN catalog_songs c ON c.title = e.song AND c.artist_name = e.artist
+WHERE e.userId IS NOT NULL GROUP BY 1"""

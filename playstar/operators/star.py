@@ -142,8 +142,18 @@ artists AS (
     FROM catalog_songs
 )"""
 
-# Wall clock of a millisecond time: whole seconds truncated toward zero, no zone.
-WALL_CLOCK_SQL = "make_timestamp(((ts - ts % 1000) // 1000) * 1000000)"
+
+
+def wall_clock_sql(column: str) -> str:
+    """DuckDB wall clock of a millisecond time: whole seconds truncated toward zero, no zone."""
+    return f"make_timestamp((({column} - {column} % 1000) // 1000) * 1000000)"
+
+
+def event_day_sql(column: str) -> str:
+    return f"CAST({wall_clock_sql(column)} AS DATE)"
+
+
+WALL_CLOCK_SQL = wall_clock_sql("ts")
 
 TIME_CTE_SQL = f"""
 time AS (

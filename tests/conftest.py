@@ -11,6 +11,7 @@ def data_root() -> str:
 
 
 def sf_dir(scale: str) -> str:
+    """A data folder: sf0.001, sf0.01, sf0.1, or "odd" (a small copy with NULLs and repeats)."""
     return os.path.join(data_root(), scale)
 
 
