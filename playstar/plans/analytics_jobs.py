@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstar.operators import activity, catalog, popularity, quality, star
+from playstar.operators import activity, approximate, catalog, popularity, quality, star
 from playstar.sources import event_log
 from playstar.sources.tables import catalog_songs, event_paths, listen_events, log_lines
 
@@ -150,3 +150,23 @@ def normalized_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_length_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.song_length_mismatch(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+
+
+def approx_daily_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_daily_listeners(listen_events(spark, data_dir))
+
+
+def approx_song_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_song_listeners(listen_events(spark, data_dir))
+
+
+def approx_distinct_songs_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_songs_per_user(listen_events(spark, data_dir))
+
+
+def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_length_quantiles(listen_events(spark, data_dir))
+
+
+def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_top_songs(listen_events(spark, data_dir))
