@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstar.operators import activity, approximate, catalog, popularity, quality, star
+from playstar.operators import activity, approximate, catalog, graph, ml, popularity, quality, star
 from playstar.sources import event_log
 from playstar.sources.tables import catalog_songs, event_paths, listen_events, log_lines
 
@@ -170,3 +170,33 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.approx_top_songs(listen_events(spark, data_dir))
+
+
+def listener_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.listener_components(listen_events(spark, data_dir))
+
+
+def artist_colisten_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.artist_colisten_rank(listen_events(spark, data_dir))
+
+
+def listener_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.listener_communities(listen_events(spark, data_dir))
+
+
+def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.similar_listeners(listen_events(spark, data_dir))
+
+
+def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn scores of the held-out fifth of users; the ROC area is logged."""
+    scores, _ = ml.churn_model(listen_events(spark, data_dir))
+    return scores
+
+
+def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.upgrade_propensity(listen_events(spark, data_dir))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.user_segments(listen_events(spark, data_dir))
