@@ -1,8 +1,9 @@
 """Approximate counting: distinct counts, quantiles and heavy hitters with bounded error.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
-1% relative standard deviation, which keeps each estimate well inside 5% and is
-exact in practice for small groups (linear counting). Quantiles use the
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) with
+2**14 buckets, a relative standard error of about 0.8%, so estimates stay well
+inside 5%; small groups are kept as exact lists of 26-bit hash coupons, so their
+counts are exact or nearly so. Quantiles use the
 Greenwald-Khanna summary behind ``percentile_approx`` with a rank error of
 1/10,000. Both are mergeable sketches, so partial aggregates combine map-side
 and no group is ever gathered in one place.
@@ -16,28 +17,31 @@ from pyspark.sql import functions as F
 from playstar.functions.calendar import event_day
 from playstar.operators.popularity import logged_plays
 
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_daily_listeners(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(c: F.Column, lg_k: int = HLL_LG_K) -> F.Column:
+    """Aggregate: estimated number of distinct non-NULL values of ``c``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_daily_listeners(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    return rows.groupBy(event_day("ts").alias("day")).agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("active_users_est")
-    )
+    return rows.groupBy(event_day("ts").alias("day")).agg(distinct_estimate(F.col("userId")).alias("active_users_est"))
 
 
-def approx_song_listeners(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_song_listeners(events: DataFrame) -> DataFrame:
     return logged_plays(events).groupBy("song", "artist").agg(
-        F.approx_count_distinct("userId", rsd).cast("double").alias("listeners_est")
+        distinct_estimate(F.col("userId")).alias("listeners_est")
     )
 
 
-def approx_distinct_songs_per_user(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_songs_per_user(events: DataFrame) -> DataFrame:
     """Estimated distinct (song, artist) pairs per user; the pair is hashed to 64 bits first."""
     return logged_plays(events).groupBy(F.col("userId").alias("user_id")).agg(
-        F.approx_count_distinct(F.xxhash64("song", "artist"), rsd).cast("double").alias("songs_est")
+        distinct_estimate(F.xxhash64("song", "artist")).alias("songs_est")
     )
 
 
