@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from playstar.functions.calendar import event_day
 from playstar.operators import activity, reports
-from playstar.plans.warehouse import Warehouse, build_star_tables
+from playstar.plans.star_jobs import materialized_star
 from playstar.session import fresh_dir
-from playstar.sources.tables import catalog_songs, listen_events
+from playstar.sources.tables import listen_events
 
 DEFAULT_UPSERT_CUTOFF = 1_593_561_600_000  # 2020-07-01 00:00:00
 
@@ -44,17 +44,14 @@ def write_events_by_day(spark: SparkSession, data_dir: str, folder: str | None =
 def write_report_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each report's full result under ``folder/<report_name>/``; rows written per report.
 
-    The star tables are built once into a warehouse folder, and every report
-    reads them from there.
+    The landed tables serve as staging; the star tables are built from them
+    once into a warehouse folder, and every report reads them from there.
     """
     folder = (folder or fresh_dir(spark, "reports")).rstrip("/")
-    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
-    wh.create_tables(["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"])
-    wh.append("staging_events", listen_events(spark, data_dir))
-    wh.append("staging_songs", catalog_songs(spark, data_dir))
-    build_star_tables(wh)
     names = []
-    for name, report in reports.report_suite(wh.star(), join_time=True):
+    # A single build's time dimension has one row per millisecond, so calendar
+    # parts come from the fact directly.
+    for name, report in reports.report_suite(materialized_star(spark, data_dir), join_time=False):
         report.write.mode("overwrite").parquet(f"{folder}/{name}")
         names.append(name)
     counts = [

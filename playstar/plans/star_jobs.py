@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playstar.operators import reports, star
+from playstar.plans.warehouse import Warehouse
+from playstar.session import fresh_dir
 from playstar.sources.tables import catalog_songs, listen_events
 
 
@@ -87,6 +89,22 @@ def popular_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.popular_songs(s["songplays"], s["songs"])
 
 
+def materialized_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Build the five star tables once into a new warehouse folder and read them back.
+
+    Several reports read the same tables; storing them once means the event
+    log is scanned and matched to the catalog once, not once per report.
+    """
+    wh = Warehouse(spark, fresh_dir(spark, "star"))
+    for table, rows in _star(spark, data_dir).items():
+        wh.append(table, rows)
+    return wh.star()
+
+
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report suite over a freshly built star, first 35 rows of each report."""
-    return reports.run_reports(_star(spark, data_dir), join_time=False)
+    """The report suite over a freshly built star, first 35 rows of each report.
+
+    The time dimension of a single build has one row per event millisecond,
+    so calendar parts are taken from the fact directly.
+    """
+    return reports.run_reports(materialized_star(spark, data_dir), join_time=False)

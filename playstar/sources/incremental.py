@@ -86,8 +86,11 @@ class IncrementalLogLoader:
                 "file_path", "line_no", "line", "reason", F.col("file_path").alias(SOURCE_FILE)
             )
             for rows, path in ((good, self.staging_path), (bad, self.quarantine_path)):
+                # One task per source file writes its partition, so a file
+                # becomes one output file rather than one per input task.
                 (
-                    rows.write.mode("overwrite")
+                    rows.repartition(SOURCE_FILE)
+                    .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy(SOURCE_FILE)
                     .parquet(path)
