@@ -24,8 +24,16 @@ def listening_edges(events: DataFrame) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the reliable checkpoint folder and continue from the written copy.
+
+    The rows are cached while the checkpoint is written, so the plan runs once.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def listener_components(events: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -82,8 +90,8 @@ def artist_colisten_rank(
     if n == 0:
         return spark.createDataFrame([], "artist string, rank double")
     ranks = _materialize(artists.select("artist", "deg", "w_out", F.lit(1.0 / n).alias("rank")))
+    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
         x = ranks.where(F.col("w_out") > 0).select("artist", (F.col("rank") / F.col("w_out")).alias("x"))
         per_user = edges.join(x, "artist").groupBy("user_id").agg(F.sum("x").alias("t"))
         inflow = edges.join(per_user, "user_id").groupBy("artist").agg(F.sum("t").alias("y"))
@@ -103,7 +111,10 @@ def artist_colisten_rank(
                 ).alias("new_rank"),
             )
         )
-        delta = updated.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+        delta, dangling = updated.agg(
+            F.max(F.abs(F.col("new_rank") - F.col("rank"))),
+            F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("new_rank"))), F.lit(0.0)),
+        ).first()
         ranks = updated.select("artist", "deg", "w_out", F.col("new_rank").alias("rank"))
         if delta <= tolerance:
             break

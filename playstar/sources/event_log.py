@@ -50,13 +50,14 @@ def select_lines(log_lines: DataFrame, prefix: str = DEFAULT_LOG_PREFIX) -> Data
     return log_lines.where(in_prefix(F.col("file_path"), prefix))
 
 
-def judge_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+def judge_lines(lines: DataFrame, paths: list[str], keep: list[str] | None = None) -> DataFrame:
     """Every non-blank line with its typed ``staging_events`` columns and ``reason``.
 
     ``reason`` is NULL for a good line and otherwise names the first rule it
-    breaks. Typed columns of bad lines are NULL.
+    breaks. Typed columns of bad lines are NULL. ``keep`` names extra input
+    columns to carry along.
     """
-    return judge_records(lines, "line", LINE_KEY, paths, STAGING_EVENTS)
+    return judge_records(lines, "line", LINE_KEY + (keep or []), paths, STAGING_EVENTS)
 
 
 def load_strict(log_lines: DataFrame, paths: list[str], prefix: str = DEFAULT_LOG_PREFIX) -> DataFrame:

@@ -3,16 +3,18 @@
 Each source file is loaded exactly once, even when a run is stopped midway and
 started again any number of times:
 
-1. the files not yet recorded in the ``loaded_log_files`` ledger are listed;
-2. they are taken in batches of whole files; for a batch, the good lines are
-   written to ``staging_events`` and the bad ones to the quarantine, both
-   partitioned by source file with *dynamic partition overwrite*, so redoing a
-   file replaces whatever a stopped attempt left for it;
+1. the files not yet recorded in the ``loaded_log_files`` ledger are found, and
+   with them their delivery days (the date in the file name);
+2. days are taken in batches; for a batch, *every* file of those days is judged
+   and its good lines are written to ``staging_events`` and its bad lines to the
+   quarantine, both partitioned by delivery day with dynamic partition
+   overwrite, so a day's partition is always rebuilt from all of its files and
+   whatever a stopped attempt left for that day is replaced;
 3. only then are the batch's files appended to the ledger, with their counts.
 
 A file is therefore either recorded with all its rows stored once, or not
-recorded and redone. Byte-identical lines in different files are different
-records and both load.
+recorded and redone together with its whole day. Byte-identical lines in
+different files are different records and both load.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from playstar.schemas import STAGING_EVENTS, column_names
 from playstar.sources import event_log
 
-SOURCE_FILE = "source_file"
-DEFAULT_FILES_PER_BATCH = 512
+DELIVERY_DAY = "delivery_day"
+DEFAULT_DAYS_PER_BATCH = 512
 
 LEDGER_SCHEMA = StructType(
     [
@@ -36,14 +38,19 @@ LEDGER_SCHEMA = StructType(
 )
 
 
+def with_day(files: DataFrame) -> DataFrame:
+    """Add the delivery day, the YYYY-MM-DD date in the file name, as text ('' when absent)."""
+    return files.withColumn(DELIVERY_DAY, F.regexp_extract(F.col("file_path"), r"(\d{4}-\d{2}-\d{2})", 1))
+
+
 class IncrementalLogLoader:
     """Loads raw log files into partitioned tables under ``root``, one file at most once."""
 
-    def __init__(self, spark: SparkSession, root: str, paths: list[str], files_per_batch: int = DEFAULT_FILES_PER_BATCH):
+    def __init__(self, spark: SparkSession, root: str, paths: list[str], days_per_batch: int = DEFAULT_DAYS_PER_BATCH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths = paths
-        self.files_per_batch = files_per_batch
+        self.days_per_batch = days_per_batch
 
     @property
     def staging_path(self) -> str:
@@ -74,25 +81,21 @@ class IncrementalLogLoader:
         files = log_lines.select("file_path").distinct()
         return files.join(self.ledger().select("file_path"), "file_path", "left_anti")
 
-    def load_batch(self, log_lines: DataFrame, files: DataFrame) -> None:
-        """Load the lines of whole files: rows first, ledger entries last."""
-        lines = log_lines.join(files, "file_path", "left_semi")
-        judged = event_log.judge_lines(lines, self.paths).persist()
+    def load_batch(self, log_lines: DataFrame, days: DataFrame) -> None:
+        """Load every file of the given delivery days: rows first, ledger entries last."""
+        lines = with_day(log_lines).join(days, DELIVERY_DAY, "left_semi")
+        judged = event_log.judge_lines(lines, self.paths, keep=[DELIVERY_DAY]).persist()
         try:
-            good = judged.where(F.col("reason").isNull()).select(
-                *column_names(STAGING_EVENTS), F.col("file_path").alias(SOURCE_FILE)
-            )
-            bad = judged.where(F.col("reason").isNotNull()).select(
-                "file_path", "line_no", "line", "reason", F.col("file_path").alias(SOURCE_FILE)
-            )
+            good = judged.where(F.col("reason").isNull()).select(*column_names(STAGING_EVENTS), DELIVERY_DAY)
+            bad = judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason", DELIVERY_DAY)
             for rows, path in ((good, self.staging_path), (bad, self.quarantine_path)):
-                # One task per source file writes its partition, so a file
-                # becomes one output file rather than one per input task.
+                # Rows of a file stay in one task, so each day's folder gets
+                # about one output file per source file, however busy the day.
                 (
-                    rows.repartition(SOURCE_FILE)
+                    rows.repartition(DELIVERY_DAY, *(["file_path"] if "file_path" in rows.columns else []))
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(SOURCE_FILE)
+                    .partitionBy(DELIVERY_DAY)
                     .parquet(path)
                 )
             counts = (
@@ -115,28 +118,28 @@ class IncrementalLogLoader:
     def run(self, log_lines: DataFrame, max_batches: int | None = None) -> DataFrame:
         """Load every pending file (or at most ``max_batches`` batches); return the ledger.
 
-        Pending files are split into batches by a hash of their path, so no file
-        list passes through the driver and every batch holds whole files.
+        Pending days are split into batches by a hash of the day, so no file
+        list passes through the driver and every batch holds whole days.
         """
         self._ensure_tables()
-        pending = self.pending_files(log_lines)
-        n_pending = pending.count()
-        n_batches = max(1, -(-n_pending // self.files_per_batch))
-        bucket = F.pmod(F.xxhash64("file_path"), F.lit(n_batches))
-        for k in range(n_batches if n_pending else 0):
+        days = with_day(self.pending_files(log_lines)).select(DELIVERY_DAY).distinct()
+        n_days = days.count()
+        n_batches = max(1, -(-n_days // self.days_per_batch))
+        bucket = F.pmod(F.xxhash64(DELIVERY_DAY), F.lit(n_batches))
+        for k in range(n_batches if n_days else 0):
             if max_batches is not None and k >= max_batches:
                 break
-            self.load_batch(log_lines, pending.where(bucket == k))
+            self.load_batch(log_lines, days.where(bucket == k))
         return self.ledger()
 
     def _ensure_tables(self) -> None:
-        empty_good = self.spark.createDataFrame([], STAGING_EVENTS).withColumn(SOURCE_FILE, F.lit(None).cast("string"))
+        empty_good = self.spark.createDataFrame([], STAGING_EVENTS).withColumn(DELIVERY_DAY, F.lit(None).cast("string"))
         empty_bad = self.spark.createDataFrame([], "file_path string, line_no int, line string, reason string").withColumn(
-            SOURCE_FILE, F.lit(None).cast("string")
+            DELIVERY_DAY, F.lit(None).cast("string")
         )
         for rows, path in ((empty_good, self.staging_path), (empty_bad, self.quarantine_path)):
             if not self._exists(path):
-                rows.write.mode("append").partitionBy(SOURCE_FILE).parquet(path)
+                rows.write.mode("append").partitionBy(DELIVERY_DAY).parquet(path)
         if not self._exists(self.ledger_path):
             self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from playstar.operators import star
 from playstar.sources import event_log, prefix_scan, song_catalog
-from playstar.sources.incremental import IncrementalLogLoader
+from playstar.sources.incremental import DELIVERY_DAY, IncrementalLogLoader, with_day
 from playstar.session import fresh_dir
 from tests import fixtures as fx
 
@@ -131,24 +131,33 @@ def test_scan_log_prefix_counts_lines(spark):
 
 def test_incremental_load_resumes_without_repeats(spark):
     files = {
-        f"log_data/2020/01/2020-01-{d:02d}-c000.json": [good_event(ts=1577836800000 + d), good_event(userId="bad"), ""]
+        f"log_data/2020/01/2020-01-{d:02d}-c00{c}.json": [good_event(ts=1577836800000 + d), good_event(userId="bad"), ""]
         for d in range(1, 9)
+        for c in range(2)
     }
     # A byte-identical line in two files loads twice.
     files["log_data/2020/01/2020-01-09-c000.json"] = [good_event(ts=1)]
     files["log_data/2020/01/2020-01-10-c000.json"] = [good_event(ts=1)]
     lines = fx.log_files_df(spark, files)
     root = fresh_dir(spark, "incremental")
-    loader = IncrementalLogLoader(spark, root, fx.PATHS, files_per_batch=3)
+    loader = IncrementalLogLoader(spark, root, fx.PATHS, days_per_batch=3)
     first = loader.run(lines, max_batches=1).count()
     assert 0 < first < len(files)
-    # A stopped attempt left rows for a file it never recorded; the next run replaces them.
-    pending = loader.pending_files(lines).first()[0]
-    leftover = event_log.good_rows(event_log.judge_lines(lines.where(F.col("file_path") == pending), fx.PATHS))
-    leftover.withColumn("source_file", F.lit(pending)).write.mode("append").partitionBy("source_file").parquet(loader.staging_path)
+    # A stopped attempt left rows for a day it never recorded; the next run replaces them.
+    pending = with_day(loader.pending_files(lines)).first()
+    leftover = event_log.good_rows(event_log.judge_lines(lines.where(F.col("file_path") == pending["file_path"]), fx.PATHS))
+    leftover.withColumn(DELIVERY_DAY, F.lit(pending[DELIVERY_DAY])).write.mode("append").partitionBy(DELIVERY_DAY).parquet(
+        loader.staging_path
+    )
     ledger = {r[0]: (r[1], r[2]) for r in loader.run(lines).collect()}
     ledger_again = {r[0]: (r[1], r[2]) for r in loader.run(lines).collect()}
     assert ledger == ledger_again and len(ledger) == len(files)
     assert all(v == (1, 1) for k, v in ledger.items() if not k.endswith(("09-c000.json", "10-c000.json")))
-    assert loader.staging_events().count() == 10
-    assert loader.quarantine().count() == 8
+    assert loader.staging_events().count() == 18
+    assert loader.quarantine().count() == 16
+    # A file that arrives later for an already loaded day is added without repeating the day's rows.
+    late = fx.log_files_df(spark, {**files, "log_data/2020/01/2020-01-03-c009.json": [good_event(ts=7)]})
+    ledger = {r[0]: (r[1], r[2]) for r in loader.run(late).collect()}
+    assert ledger["log_data/2020/01/2020-01-03-c009.json"] == (1, 0)
+    assert loader.staging_events().count() == 19
+    assert loader.quarantine().count() == 16
