@@ -66,7 +66,9 @@ def next_song_transitions(events: DataFrame) -> DataFrame:
     Exact repeated rows are removed first; a session's plays are ordered by
     ts, position in session, song and artist.
     """
-    plays = logged_plays(events.distinct()).where(F.col("ts").isNotNull())
+    # The row filter commutes with removing exact repeats, so it runs first and
+    # only play rows are shuffled for the all-column distinct.
+    plays = logged_plays(events).where(F.col("ts").isNotNull()).distinct()
     pairs = consecutive_pairs(
         plays.select("sessionId", "ts", "iteminSession", "song", "artist"),
         "sessionId",
