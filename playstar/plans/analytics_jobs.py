@@ -200,3 +200,7 @@ def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.user_segments(listen_events(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.song_recommendations(listen_events(spark, data_dir), catalog_songs(spark, data_dir))

@@ -192,3 +192,26 @@ def test_churn_model_separates_held_out_users(spark):
     assert auc is not None and auc >= 0.7
     values = [r[1] for r in scores.collect()]
     assert all(0.0 <= v <= 1.0 for v in values)
+
+
+def test_recommendations_are_the_first_unplayed_songs_of_the_segment_ranking(spark):
+    events = listen_events(spark, sf_dir("sf0.001"))
+    from playstar.operators import star
+    from playstar.sources.tables import catalog_songs
+
+    catalog = catalog_songs(spark, sf_dir("sf0.001"))
+    got = collections.defaultdict(list)
+    for r in ml.song_recommendations(events, catalog, k=3).collect():
+        got[r["user_id"]].append((r["rank"], r["song_id"]))
+    segment = {r[0]: r[1] for r in ml.user_segments(events).collect()}
+    played = collections.defaultdict(set)
+    for u, s in star.matched_plays(events, catalog).select("user_id", "song_id").distinct().collect():
+        played[u].add(s)
+    listeners = collections.Counter((segment[u], s) for u, songs in played.items() for s in songs)
+    expected = {}
+    for u, seg in segment.items():
+        ranking = sorted((s for (g, s) in listeners if g == seg), key=lambda s: (-listeners[(seg, s)], s))
+        picks = [s for s in ranking if s not in played[u]][:3]
+        if picks:
+            expected[u] = [(i + 1, s) for i, s in enumerate(picks)]
+    assert {u: sorted(v) for u, v in got.items()} == expected
