@@ -82,3 +82,25 @@ def test_stream_resumes_to_the_batch_answer(spark, split_events, case):
     got = [tuple(r) for r in result(spark, folders).collect()]
     expected = [tuple(r) for r in batch(events).collect()]
     assert as_multiset(got) == as_multiset(expected)
+
+
+def test_log_ingest_resumes_without_loss_or_repeats(spark):
+    from playstar.sources.tables import LOG_LINES
+    from tests import fixtures as fx
+
+    bad = '{"userId":"n/a","ts":1}'
+    first = fx.log_files_df(spark, {"log_data/2024/01/2024-01-01-c000.json": fx.EVENTS[:5] + [bad, ""]})
+    second = fx.log_files_df(spark, {"log_data/2024/01/2024-01-02-c000.json": fx.EVENTS[5:] + fx.EVENTS[:1]})
+    incoming = fresh_dir(spark, "incoming-lines")
+    folders = S.StreamFolders(fresh_dir(spark, "stream-lines"))
+    first.write.mode("append").parquet(incoming)
+    S.start_log_ingest(table_stream(spark, incoming, LOG_LINES), folders, fx.PATHS)
+    second.write.mode("append").parquet(incoming)
+    S.start_log_ingest(table_stream(spark, incoming, LOG_LINES), folders, fx.PATHS)
+    S.start_log_ingest(table_stream(spark, incoming, LOG_LINES), folders, fx.PATHS)
+    counts = {r[0]: (r[1], r[2]) for r in S.log_ingest_result(spark, folders).collect()}
+    assert counts == {
+        "log_data/2024/01/2024-01-01-c000.json": (5, 1),
+        "log_data/2024/01/2024-01-02-c000.json": (6, 0),
+    }
+    assert S.log_ingest_staging(spark, folders).count() == 11
