@@ -1,9 +1,9 @@
 """The warehouse: seven tables stored as Parquet folders under one root.
 
 A warehouse root is a folder on the cluster's shared file system; each table is
-a Parquet folder named after it. Loads and inserts append, exactly like the
-warehouse they replace, so running the job twice without a reset doubles the
-staging tables and rebuilds the star from all staged rows.
+a Parquet folder named after it. Loads and inserts append by design, so
+running the job twice without a reset doubles the staging tables and rebuilds
+the star from all staged rows; ``reset`` first gives a clean rebuild.
 
 ``run_etl`` is the whole job: load both staging tables from raw JSON, build and
 append the five star tables from everything staged, then run the report suite.
