@@ -123,39 +123,57 @@ def artist_colisten_rank(
     return ranks.select("artist", "rank")
 
 
-def listener_communities(events: DataFrame, rounds: int = 10) -> DataFrame:
-    """Communities of users by weighted label propagation on the user-artist graph.
-
-    A user's edge to an artist weighs the share of the user's plays going to
-    that artist, so every user carries the same total weight however much they
-    play. Each round, artists take the label with the most incoming weight from
-    their users, then users take the label with the most weight over their
-    artists; ties go to the smallest label. Unlike connected components, a
-    single shared artist does not merge two groups of listeners.
+def listener_communities(events: DataFrame, max_rounds: int = 20) -> DataFrame:
+    """Communities of users by modularity label propagation on the user-artist graph.
+
+    Edge weights are play counts. Each round first relabels artists, then users
+    (the bipartite label propagation of Barber and Clark): a node takes the
+    neighbouring label L that maximises
+
+        (weight of its edges to nodes labelled L) - (its degree) * D(L) / m
+
+    where D(L) is the total degree of the other side's nodes labelled L and m
+    the total edge weight. The second term is the expected weight under a
+    degree-preserving null model, so unlike plain label propagation one large
+    label does not absorb everyone. Ties go to the smallest label; rounds stop
+    when no user changes label. Labels are user ids.
     """
     plays = events.where((F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull() & F.col("artist").isNotNull())
-    counts = plays.groupBy(F.col("userId").alias("user_id"), "artist").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("user_id").agg(F.sum("n").alias("total"))
     edges = _materialize(
-        counts.join(totals, "user_id").select("user_id", "artist", (F.col("n") / F.col("total")).alias("w"))
+        plays.groupBy(F.col("userId").alias("user_id"), "artist").agg(F.count(F.lit(1)).cast("double").alias("w"))
     )
-    labels = _materialize(edges.select("user_id").distinct().withColumn("community", F.col("user_id")))
-    best = F.struct(-F.col("weight"), F.col("label"))
-    for _ in range(rounds):
-        artist_votes = (
-            edges.join(labels, "user_id")
-            .groupBy("artist", F.col("community").alias("label"))
-            .agg(F.sum("w").alias("weight"))
+    total = edges.agg(F.sum("w")).first()[0] or 1.0
+    user_deg = edges.groupBy("user_id").agg(F.sum("w").alias("d"))
+    artist_deg = edges.groupBy("artist").agg(F.sum("w").alias("d"))
+    labels = _materialize(user_deg.select("user_id", F.col("user_id").alias("label"), "d"))
+    best = F.struct(-F.col("score"), F.col("label"))
+
+    def relabel(node: str, node_deg: DataFrame, other_labels: DataFrame, other: str) -> DataFrame:
+        label_deg = other_labels.groupBy("label").agg(F.sum("d").alias("label_d"))
+        votes = (
+            edges.join(other_labels.select(other, "label"), other)
+            .groupBy(node, "label")
+            .agg(F.sum("w").alias("w_l"))
+            .join(label_deg, "label")
+            .join(node_deg, node)
+            .withColumn("score", F.col("w_l") - F.col("d") * F.col("label_d") / F.lit(total))
         )
-        artist_labels = artist_votes.groupBy("artist").agg(F.min_by("label", best).alias("a_label"))
-        user_votes = (
-            edges.join(artist_labels, "artist")
-            .groupBy("user_id", F.col("a_label").alias("label"))
-            .agg(F.sum("w").alias("weight"))
+        return votes.groupBy(node).agg(F.min_by("label", best).alias("label"), F.first("d").alias("d"))
+
+    for _ in range(max_rounds):
+        artist_labels = relabel("artist", artist_deg, labels.select(F.col("user_id"), "label", "d"), "user_id")
+        updated = _materialize(relabel("user_id", user_deg, artist_labels, "artist"))
+        changed = (
+            updated.join(labels.select("user_id", F.col("label").alias("old")), "user_id")
+            .where(F.col("label") != F.col("old"))
+            .limit(1)
+            .count()
         )
-        labels = _materialize(user_votes.groupBy("user_id").agg(F.min_by("label", best).alias("community")))
-    sizes = labels.groupBy("community").agg(F.count(F.lit(1)).alias("community_users"))
-    return labels.join(sizes, "community").select("user_id", "community", "community_users")
+        labels = updated
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_users"))
+    return labels.join(sizes, "label").select("user_id", F.col("label").alias("community"), "community_users")
 
 
 def similar_listeners(

@@ -215,3 +215,23 @@ def test_recommendations_are_the_first_unplayed_songs_of_the_segment_ranking(spa
         if picks:
             expected[u] = [(i + 1, s) for i, s in enumerate(picks)]
     assert {u: sorted(v) for u, v in got.items()} == expected
+
+
+def test_communities_recover_planted_groups(spark):
+    # Made-up listeners in three groups, each playing mostly its own artists.
+    rng = random.Random(5)
+    rows = []
+    for g in range(3):
+        for u in range(20):
+            user = g * 100 + u
+            for _ in range(30):
+                own = rng.random() < 0.9
+                artist = f"a{g}-{rng.randrange(8)}" if own else f"a{rng.randrange(3)}-{rng.randrange(8)}"
+                rows.append((user, artist, "PlaySong"))
+    events = spark.createDataFrame(rows, "userId int, artist string, page string")
+    got = {r[0]: r[1] for r in graph.listener_communities(events).collect()}
+    assert len(got) == 60
+    for g in range(3):
+        labels = collections.Counter(got[g * 100 + u] for u in range(20))
+        assert labels.most_common(1)[0][1] >= 18
+    assert len(set(got.values())) >= 3
