@@ -369,3 +369,29 @@ SELECT userId AS user_id,
        first(level ORDER BY ts DESC, level NULLS LAST, lastName NULLS LAST, firstName NULLS LAST, gender NULLS LAST) AS level,
        max(ts) AS last_seen
 FROM ({_KNOWN_SQL}) GROUP BY 1"""
+
+
+def level_changes_per_month(events: DataFrame) -> DataFrame:
+    """Level changes per calendar month of the change: from-level, to-level and how many.
+
+    A change happens where a user's level spell ends and the next begins
+    (spells as in ``user_level_history``); it is dated by the next spell's start.
+    """
+    rows = _leveled(events).select(F.col("userId").alias("user_id"), "ts", "level")
+    runs = value_runs(rows, "user_id", "ts", "level")
+    w = Window.partitionBy("user_id").orderBy("start")
+    changes = runs.withColumn("to_level", F.lead("level").over(w)).where(F.col("next_start").isNotNull())
+    return changes.groupBy(
+        year_of("next_start").alias("year"),
+        month_of("next_start").alias("month"),
+        F.col("level").alias("from_level"),
+        "to_level",
+    ).agg(F.count(F.lit(1)).alias("changes"))
+
+
+LEVEL_CHANGES_PER_MONTH_SQL = f"""
+WITH r AS (SELECT userId AS u, ts, level FROM ({_KNOWN_SQL}) WHERE level IS NOT NULL),
+o AS (SELECT *, lag(level) OVER (PARTITION BY u ORDER BY ts, level) AS prev FROM r)
+SELECT CAST(year({wall_clock_sql("ts")}) AS INTEGER) AS year, CAST(month({wall_clock_sql("ts")}) AS INTEGER) AS month,
+       prev AS from_level, level AS to_level, count(*) AS changes
+FROM o WHERE prev IS NOT NULL AND prev <> level GROUP BY 1, 2, 3, 4"""

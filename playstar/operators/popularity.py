@@ -185,3 +185,33 @@ WITH {SONGPLAYS_CTE_SQL}
 SELECT CAST(year(t) AS INTEGER) AS year, CAST(month(t) AS INTEGER) AS month, level, count(*) AS plays
 FROM (SELECT level, {wall_clock_sql("start_time")} AS t FROM songplays WHERE start_time IS NOT NULL)
 GROUP BY 1, 2, 3"""
+
+
+def unplayed_catalog_songs(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog songs (distinct song_id, title, artist_name) that no logged-in event played by exact match."""
+    played = (
+        events.where(F.col("userId").isNotNull() & F.col("song").isNotNull() & F.col("artist").isNotNull())
+        .select(F.col("song").alias("title"), F.col("artist").alias("artist_name"))
+        .distinct()
+    )
+    songs = catalog.select("song_id", "title", "artist_name").distinct()
+    return songs.join(played, ["title", "artist_name"], "left_anti").select("song_id", "title", "artist_name")
+
+
+def artist_reach(songplays: DataFrame) -> DataFrame:
+    """Distinct listeners per artist id, and their share of all listeners with a play."""
+    per_artist = songplays.groupBy("artist_id").agg(F.count_distinct("user_id").alias("listeners"))
+    total = songplays.agg(F.count_distinct("user_id")).first()[0] or 1
+    return per_artist.withColumn("listener_share", F.col("listeners") / F.lit(float(total)))
+
+
+UNPLAYED_CATALOG_SONGS_SQL = """
+SELECT DISTINCT c.song_id, c.title, c.artist_name FROM catalog_songs c
+WHERE NOT EXISTS (SELECT 1 FROM listen_events e
+                  WHERE e.userId IS NOT NULL AND e.song = c.title AND e.artist = c.artist_name)"""
+
+ARTIST_REACH_SQL = f"""
+WITH {SONGPLAYS_CTE_SQL}
+SELECT artist_id, count(DISTINCT user_id) AS listeners,
+       count(DISTINCT user_id) / (SELECT count(DISTINCT user_id) FROM songplays) AS listener_share
+FROM songplays GROUP BY artist_id"""

@@ -204,3 +204,15 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.song_recommendations(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+
+
+def unplayed_catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity.unplayed_catalog_songs(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+
+
+def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return popularity.artist_reach(_songplays(spark, data_dir))
+
+
+def level_changes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.level_changes_per_month(listen_events(spark, data_dir))
