@@ -10,6 +10,7 @@ from playstar.functions.calendar import event_day
 from playstar.functions.json_values import is_blank
 from playstar.functions.text import normalize_text
 from playstar.operators.star import matched_plays
+from playstar.schemas import STAGING_EVENTS
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -172,3 +173,21 @@ SELECT c.song_id, count(*) AS plays,
                         OR abs(CAST(e.length AS DOUBLE) - CAST(c.duration AS DOUBLE)) > 1.0) AS mismatched
 FROM listen_events e JOIN catalog_songs c ON c.title = e.song AND c.artist_name = e.artist
 WHERE e.userId IS NOT NULL GROUP BY 1"""
+
+
+
+def column_quality_profile_sql(columns: list[tuple[str, bool]], table: str = "listen_events") -> str:
+    """Reference SQL for ``column_quality_profile`` over the given (column, is_text) list, in column order."""
+    parts = []
+    for name, is_text in columns:
+        empties = f"count(*) FILTER (WHERE \"{name}\" = '')" if is_text else "0"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count(*) AS rows, count(*) - count(\"{name}\") AS nulls, "
+            f"CAST({empties} AS BIGINT) AS empties, count(DISTINCT \"{name}\") AS distinct_values FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_QUALITY_PROFILE_SQL = column_quality_profile_sql(
+    [(f.name, isinstance(f.dataType, StringType)) for f in STAGING_EVENTS.fields]
+)

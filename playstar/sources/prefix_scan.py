@@ -33,3 +33,15 @@ def scan_song_prefix(song_files: DataFrame, prefix: str = DEFAULT_SONG_SCAN_PREF
         .groupBy(folder_of(F.col("path")).alias("folder"))
         .agg(F.count(F.lit(1)).alias("files"), F.count_if(is_blank(F.col("body"))).alias("empty_files"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the default prefixes.
+
+SCAN_LOG_PREFIX_SQL = f"""
+SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE regexp_matches(line, '^\\s*$')) AS blank_lines
+FROM log_lines WHERE starts_with(file_path, '{DEFAULT_LOG_SCAN_PREFIX}') GROUP BY file_path"""
+
+SCAN_SONG_PREFIX_SQL = f"""
+SELECT regexp_extract(path, '^(.*/)', 1) AS folder, count(*) AS files,
+       count(*) FILTER (WHERE regexp_matches(body, '^\\s*$')) AS empty_files
+FROM song_files WHERE starts_with(path, '{DEFAULT_SONG_SCAN_PREFIX}') GROUP BY 1"""
