@@ -60,12 +60,11 @@ class EpochSink:
 
     def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Every row of every epoch, with the ``epoch`` column."""
-        columns = [f.name for f in schema.fields]
+        with_epoch = StructType(schema.fields).add(EPOCH, "long")
         if not path_exists(spark, self.root):
-            return spark.createDataFrame([], StructType(schema.fields).add(EPOCH, "long"))
+            return spark.createDataFrame([], with_epoch)
         # The epoch column comes from the folder names (partition discovery).
-        rows = spark.read.parquet(self.root)
-        return rows.select(*[F.col(c).cast(schema[c].dataType) for c in columns], F.col(EPOCH).cast("long"))
+        return spark.read.schema(with_epoch).parquet(self.root)
 
     def read_appended(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """All rows appended over the epochs."""
