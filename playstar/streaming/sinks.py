@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 EPOCH = "epoch"
 
@@ -60,7 +60,7 @@ class EpochSink:
 
     def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """Every row of every epoch, with the ``epoch`` column."""
-        with_epoch = StructType(schema.fields).add(EPOCH, "long")
+        with_epoch = StructType([*schema.fields, StructField(EPOCH, LongType())])
         if not path_exists(spark, self.root):
             return spark.createDataFrame([], with_epoch)
         # The epoch column comes from the folder names (partition discovery).
