@@ -67,7 +67,8 @@ class IncrementalLogLoader:
     def ledger(self) -> DataFrame:
         """Loaded files with their line counts, one row per file."""
         rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        # A ledger row is written once per file; dropDuplicates guards a retried append.
+        # Reloading a day for a late file records that day's other files again,
+        # with the same counts; keep one row per file.
         return rows.dropDuplicates(["file_path"])
 
     def staging_events(self) -> DataFrame:
