@@ -161,3 +161,12 @@ def test_incremental_load_resumes_without_repeats(spark):
     assert ledger["log_data/2020/01/2020-01-03-c009.json"] == (1, 0)
     assert loader.staging_events().count() == 19
     assert loader.quarantine().count() == 16
+
+
+def test_strict_checks_survive_column_pruning(spark):
+    # A count needs no columns, yet the bad line must still fail the job.
+    lines = fx.log_lines_df(spark, [good_event(), good_event(userId=1.5)])
+    with pytest.raises(PySparkException, match="userId"):
+        event_log.load_strict(lines, fx.PATHS, prefix="log_data/").count()
+    with pytest.raises(PySparkException, match="song_id exceeds 30 bytes"):
+        star.build_songs(spark.createDataFrame([("S" * 31, None, None, None, None, None, None, None, None, None)], "song_id string, num_songs int, title string, artist_name string, artist_latitude float, year int, duration float, artist_id string, artist_longitude float, artist_location string")).count()
