@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.calendar import event_day
 from playstar.operators import activity, reports
+from playstar.operators.star import event_day_sql
 from playstar.plans.star_jobs import materialized_star
 from playstar.session import fresh_dir
 from playstar.sources.tables import listen_events
@@ -89,3 +90,7 @@ def user_dimension_upsert(
 def sample_events(spark: SparkSession, data_dir: str, seed: int = 1, fraction: float = 0.01) -> DataFrame:
     """A repeatable Bernoulli sample: each event row kept independently with probability ``fraction``."""
     return listen_events(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# Reference SQL (DuckDB dialect): rows per event-day partition.
+EVENTS_BY_DAY_SQL = f"SELECT {event_day_sql('ts')} AS day, count(*) AS rows FROM listen_events GROUP BY 1"

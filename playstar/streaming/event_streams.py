@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from playstar.functions.calendar import MS_PER_HOUR, event_day, floor_div
+from playstar.operators.activity import USER_VISITS_SQL
+from playstar.operators.quality import DEDUPE_EVENTS_SQL
+from playstar.operators.star import event_day_sql
 from playstar.schemas import STAGING_EVENTS, column_names
 from playstar.sources import event_log
 from playstar.streaming.sinks import EpochSink, run_available
@@ -191,3 +194,22 @@ def log_ingest_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 def log_ingest_staging(spark: SparkSession, folders: StreamFolders) -> DataFrame:
     return EpochSink(folders.output("staging_events")).read_appended(spark, STAGING_EVENTS)
+
+
+# Reference SQL (DuckDB dialect): each stream's final result equals a batch query.
+
+STREAM_HOURLY_PLAYS_SQL = """
+SELECT ts - ((ts % 3600000) + 3600000) % 3600000 AS window_start, count(*) AS plays
+FROM listen_events WHERE page = 'PlaySong' AND ts IS NOT NULL GROUP BY 1"""
+
+STREAM_SONG_COUNTS_SQL = """
+SELECT song, artist, count(*) AS plays FROM listen_events
+WHERE page = 'PlaySong' AND userId IS NOT NULL AND song IS NOT NULL AND artist IS NOT NULL GROUP BY 1, 2"""
+
+STREAM_DAILY_LISTENERS_SQL = f"""
+SELECT {event_day_sql("ts")} AS day, count(DISTINCT userId) AS active_users
+FROM listen_events WHERE userId IS NOT NULL AND ts IS NOT NULL GROUP BY 1"""
+
+# Distinct rows and user visits equal their batch definitions.
+STREAM_DEDUPE_EVENTS_SQL = DEDUPE_EVENTS_SQL
+STREAM_USER_VISITS_SQL = USER_VISITS_SQL
