@@ -1,0 +1 @@
+"""Structured Streaming jobs over the event log and raw log lines, with exactly-once file sinks."""
