@@ -89,11 +89,15 @@ class IncrementalLogLoader:
         try:
             good = judged.where(F.col("reason").isNull()).select(*column_names(STAGING_EVENTS), DELIVERY_DAY)
             bad = judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason", DELIVERY_DAY)
-            for rows, path in ((good, self.staging_path), (bad, self.quarantine_path)):
-                # Rows of a file stay in one task, so each day's folder gets
-                # about one output file per source file, however busy the day.
+            for rows, path, order in (
+                (good, self.staging_path, [DELIVERY_DAY, "ts"]),
+                (bad, self.quarantine_path, [DELIVERY_DAY, "file_path", "line_no"]),
+            ):
+                # Range partitioning gives each task a contiguous stretch of
+                # days, so a day's folder gets few files, and still splits a
+                # day (or a single huge file) over several tasks.
                 (
-                    rows.repartition(DELIVERY_DAY, *(["file_path"] if "file_path" in rows.columns else []))
+                    rows.repartitionByRange(*order)
                     .write.mode("overwrite")
                     .option("partitionOverwriteMode", "dynamic")
                     .partitionBy(DELIVERY_DAY)

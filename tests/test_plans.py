@@ -38,6 +38,6 @@ def test_reports_reduce_plays_before_joining(spark):
     assert plan.count("HashAggregate") >= 4
 
 
-def test_heavy_keys_are_windowed_by_time_bucket(spark):
+def test_heavy_keys_are_windowed_by_range_slices(spark):
     plan = plan_of(A.user_visits(spark, sf_dir("sf0.001")))
-    assert "Window" in plan and "_bucket" in plan
+    assert "Window" in plan and "_bucket" in plan and "rangepartitioning" in plan

@@ -33,7 +33,7 @@ def seq_df(spark):
 
 
 def test_gap_sessions_match_a_plain_window(spark, seq_df):
-    got = sequences.gap_sessions(seq_df, "k", "ts", 1800, {"n": F.lit(1)}, bucket_ms=1000)
+    got = sequences.gap_sessions(seq_df, "k", "ts", 1800, {"n": F.lit(1)}, slices=7)
     w = Window.partitionBy("k").orderBy("ts")
     naive = (
         seq_df.withColumn("new", F.coalesce((F.col("ts") - F.lag("ts").over(w)) > 1800, F.lit(True)).cast("int"))
@@ -46,7 +46,7 @@ def test_gap_sessions_match_a_plain_window(spark, seq_df):
 
 
 def test_value_runs_match_a_plain_window(spark, seq_df):
-    got = sequences.value_runs(seq_df, "k", "ts", "v", bucket_ms=700)
+    got = sequences.value_runs(seq_df, "k", "ts", "v", slices=5)
     rows = sorted(random_rows(), key=lambda r: (r[0], r[1], r[2]))
     expected = []
     for k, grp in itertools.groupby(rows, key=lambda r: r[0]):
@@ -61,7 +61,7 @@ def test_value_runs_match_a_plain_window(spark, seq_df):
 
 
 def test_consecutive_pairs_match_lead(spark, seq_df):
-    got = sequences.consecutive_pairs(seq_df, "k", "ts", ["ts", "v"], ["v"], bucket_ms=500)
+    got = sequences.consecutive_pairs(seq_df, "k", "ts", ["ts", "v"], ["v"], slices=9)
     rows = sorted(random_rows(), key=lambda r: (r[0], r[1], r[2]))
     expected = [
         (k, a[2], b[2]) for k, grp in itertools.groupby(rows, key=lambda r: r[0]) for a, b in zip(*(lambda g: (g, g[1:]))(list(grp)))
