@@ -52,7 +52,7 @@ def write_report_files(spark: SparkSession, data_dir: str, folder: str | None =
     names = []
     # A single build's time dimension has one row per millisecond, so calendar
     # parts come from the fact directly.
-    for name, report in reports.report_suite(materialized_star(spark, data_dir), join_time=False):
+    for name, report in reports.report_suite(materialized_star(spark, data_dir, with_time=False), join_time=False):
         report.write.mode("overwrite").parquet(f"{folder}/{name}")
         names.append(name)
     counts = [

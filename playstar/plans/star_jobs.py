@@ -89,16 +89,21 @@ def popular_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.popular_songs(s["songplays"], s["songs"])
 
 
-def materialized_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Build the five star tables once into a new warehouse folder and read them back.
+def materialized_star(spark: SparkSession, data_dir: str, with_time: bool = True) -> dict[str, DataFrame]:
+    """Build the star tables once into a new warehouse folder and read them back.
 
     Several reports read the same tables; storing them once means the event
     log is scanned and matched to the catalog once, not once per report.
+    ``with_time=False`` skips the time dimension, for report runs that take
+    calendar parts from the fact and never read it.
     """
     wh = Warehouse(spark, fresh_dir(spark, "star"))
-    for table, rows in _star(spark, data_dir).items():
+    tables = _star(spark, data_dir)
+    if not with_time:
+        tables.pop("time")
+    for table, rows in tables.items():
         wh.append(table, rows)
-    return wh.star()
+    return {table: wh.read(table) for table in tables}
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +112,4 @@ def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     The time dimension of a single build has one row per event millisecond,
     so calendar parts are taken from the fact directly.
     """
-    return reports.run_reports(materialized_star(spark, data_dir), join_time=False)
+    return reports.run_reports(materialized_star(spark, data_dir, with_time=False), join_time=False)
