@@ -18,7 +18,7 @@ used and pushes the not-null filters into the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import calendar_parts
@@ -50,20 +50,48 @@ def matched_plays(staging_events: DataFrame, staging_songs: DataFrame) -> DataFr
     return e.join(c, (e.song == c.title) & (e.artist == c.artist_name), "inner")
 
 
-def assign_ids(df: DataFrame, start: int = 0, column: str = "songplay_id") -> DataFrame:
+def assign_ids(df: DataFrame, start: int = 0, column: str = "songplay_id", dense: bool = False) -> DataFrame:
     """Give each row a distinct non-negative long id, all at least ``start``.
 
-    The ids come from the partition index and the row's position in it, so no
-    row moves between partitions and no shuffle is needed; a retried task
-    recreates the same id range. Appends pass the stored maximum plus one.
+    By default the ids come from the partition index and the row's position in
+    it, so no row moves between partitions and no shuffle is needed; a retried
+    task recreates the same id range. Appends pass the stored maximum plus one.
+
+    ``dense=True`` numbers the rows ``start, start + 1, ...`` in the order of
+    all their columns instead, at the price of sorting them: the rows are cut
+    into range slices of that order (with the input position as a final tie
+    break, so even a large group of identical rows is split), each slice is
+    counted, and a slice's ids start after the rows of all earlier slices.
     """
-    return df.withColumn(column, F.monotonically_increasing_id() + F.lit(start).cast("long"))
+    if not dense:
+        return df.withColumn(column, F.monotonically_increasing_id() + F.lit(start).cast("long"))
+    order = [F.col(c).asc_nulls_first() for c in df.columns] + [F.col("_pos")]
+    slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = (
+        df.withColumn("_pos", F.monotonically_increasing_id())
+        .repartitionByRange(slices, *order)
+        .withColumn("_slice", F.spark_partition_id())
+    )
+    sizes = cut.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per slice: a running total over them is cheap on one task.
+    offsets = sizes.select(
+        "_slice",
+        (F.sum("_n").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    )
+    numbered = cut.withColumn("_rank", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    return numbered.join(offsets, "_slice").select(
+        *df.columns,
+        (F.lit(start).cast("long") + F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_rank") - 1).alias(column),
+    )
 
 
-def build_songplays(staging_events: DataFrame, staging_songs: DataFrame, start_id: int = 0) -> DataFrame:
-    """The songplays fact, one row per matching (event, catalog row) pair."""
-    plays = matched_plays(staging_events, staging_songs)
-    return enforce_widths(assign_ids(plays, start_id).select(*column_names(SONGPLAYS)), SONGPLAYS, "songplays")
+def build_songplays(
+    staging_events: DataFrame, staging_songs: DataFrame, start_id: int = 0, dense_ids: bool = False
+) -> DataFrame:
+    """The songplays fact, one row per matching (event, catalog row) pair; see ``assign_ids`` for the ids."""
+    plays = matched_plays(staging_events, staging_songs).select(*column_names(SONGPLAYS)[1:])
+    with_ids = assign_ids(plays, start_id, dense=dense_ids).select(*column_names(SONGPLAYS))
+    return enforce_widths(with_ids, SONGPLAYS, "songplays")
 
 
 def build_users(staging_events: DataFrame) -> DataFrame:
@@ -104,10 +132,12 @@ def build_time(staging_events: DataFrame) -> DataFrame:
     return times.select("start_time", *[parts[c].alias(c) for c in column_names(TIME)[1:]])
 
 
-def build_star(staging_events: DataFrame, staging_songs: DataFrame, start_id: int = 0) -> dict[str, DataFrame]:
+def build_star(
+    staging_events: DataFrame, staging_songs: DataFrame, start_id: int = 0, dense_ids: bool = False
+) -> dict[str, DataFrame]:
     """The five star tables, keyed by table name."""
     return {
-        "songplays": build_songplays(staging_events, staging_songs, start_id),
+        "songplays": build_songplays(staging_events, staging_songs, start_id, dense_ids),
         "users": build_users(staging_events),
         "songs": build_songs(staging_songs),
         "artists": build_artists(staging_songs),

@@ -103,11 +103,11 @@ class Warehouse:
         return out
 
 
-def build_star_tables(wh: Warehouse) -> None:
+def build_star_tables(wh: Warehouse, dense_ids: bool = False) -> None:
     """Build the five star tables from everything staged and append them."""
     staged_events, staged_songs = wh.read("staging_events"), wh.read("staging_songs")
     start = wh.next_songplay_id()
-    for table, rows in star.build_star(staged_events, staged_songs, start).items():
+    for table, rows in star.build_star(staged_events, staged_songs, start, dense_ids).items():
         wh.append(table, rows)
 
 
@@ -119,16 +119,19 @@ def run_etl(
     event_prefix: str = event_log.DEFAULT_LOG_PREFIX,
     song_prefix: str = song_catalog.DEFAULT_SONG_PREFIX,
     report: bool = True,
+    dense_ids: bool = False,
 ) -> DataFrame:
     """Load both staging tables, append the star tables, then run the reports.
 
     A bad record fails its load, which stops the job before any star table is
-    built. Returns the row count of every table after the run.
+    built. Returns the row count of every table after the run. ``dense_ids``
+    numbers new facts consecutively (a sort of the new facts) instead of the
+    default shuffle-free distinct ids.
     """
     paths = event_log.path_list(event_paths)
     wh.append("staging_events", event_log.load_strict(log_lines, paths, event_prefix))
     wh.append("staging_songs", song_catalog.load_strict(song_files, song_prefix))
-    build_star_tables(wh)
+    build_star_tables(wh, dense_ids)
     if report:
         # The suite's summary is thirteen small rows.
         reports.run_reports(wh.star(), join_time=True).collect()

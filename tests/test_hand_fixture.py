@@ -79,12 +79,12 @@ def test_second_run_appends_everything(spark):
     wh = Warehouse(spark, fresh_dir(spark, "rerun"))
     wh.create_tables()
     inputs = (fx.log_lines_df(spark, fx.EVENTS), fx.event_paths_df(spark), fx.song_files_df(spark, fx.SONGS))
-    once = dict(rows(run_etl(wh, *inputs, report=False)))
-    twice = dict(rows(run_etl(wh, *inputs, report=False)))
+    once = dict(rows(run_etl(wh, *inputs, report=False, dense_ids=True)))
+    twice = dict(rows(run_etl(wh, *inputs, report=False, dense_ids=True)))
     factor = {"staging_events": 2, "staging_songs": 2, "songplays": 5, "users": 2, "songs": 3, "artists": 2, "time": 2}
     assert twice == {t: once[t] * f for t, f in factor.items()}
-    ids = wh.read("songplays").agg(F.count("*"), F.count_distinct("songplay_id")).first()
-    assert ids[0] == ids[1]
+    ids = wh.read("songplays").agg(F.count("*"), F.count_distinct("songplay_id"), F.min("songplay_id"), F.max("songplay_id")).first()
+    assert ids[0] == ids[1] and (ids[2], ids[3]) == (0, ids[0] - 1)
     wh.reset()
     again = dict(rows(run_etl(wh, *inputs, report=False)))
     assert again == once
@@ -98,3 +98,16 @@ def test_empty_tables_give_zero_counts(spark):
     assert rows(suite["song_count"]) == [(0,)]
     assert rows(suite["artist_count"]) == [(0,)]
     assert rows(suite["plays_by_user"]) == []
+
+
+def test_dense_ids_number_rows_in_order(spark):
+    from playstar.operators import star
+
+    # Made-up rows, with many identical copies and NULLs.
+    rows = [(i % 3, None if i % 5 == 0 else f"v{i % 4}") for i in range(500)] + [(9, "same")] * 300
+    df = spark.createDataFrame(rows, "a int, b string")
+    got = star.assign_ids(df, start=10, dense=True).collect()
+    ids = sorted(r["songplay_id"] for r in got)
+    assert ids == list(range(10, 10 + len(rows)))
+    ordered = [tuple(r)[:2] for r in sorted(got, key=lambda r: r["songplay_id"])]
+    assert ordered == sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1] or ""))
