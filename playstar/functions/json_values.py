@@ -54,7 +54,7 @@ def is_single_object(text: Column, parsed: Column) -> Column:
     also wrapped in brackets and must form a one-element JSON array.
     """
     one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    starts_object = F.ltrim(text).startswith("{")
+    starts_object = text.rlike(r"^\s*\{")
     return F.coalesce(parsed.isNotNull() & one_value & starts_object, F.lit(False))
 
 

@@ -51,8 +51,8 @@ def test_bad_lines_are_judged_bad(spark, line, reason):
 
 
 def test_blank_lines_are_neither_good_nor_bad(spark):
-    judged = judge(spark, ["", "   ", "\t", good_event()])
-    assert judged.count() == 1 and judged.where("reason is null").count() == 1
+    judged = judge(spark, ["", "   ", "\t", good_event(), "\t " + good_event() + " \r"])
+    assert judged.count() == 2 and judged.where("reason is null").count() == 2
 
 
 def test_unknown_keys_ignored_and_key_case_matters(spark):
