@@ -28,20 +28,19 @@ def _read_whole_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
         .text(_prefix_glob(root, prefix), wholetext=True)
         .select(F.input_file_name().alias("_uri"), F.col("value").alias("content"))
     )
-    # input_file_name gives a full URI; the key is what follows the root folder.
-    anchor = root.split("://", 1)[-1].split(":", 1)[-1].strip("/") + "/"
+    return _relative(files, root)
+
+
+def _relative(files: DataFrame, root: str) -> DataFrame:
+    """Replace the full file URI ``_uri`` by the key below ``root``, as ``path``."""
+    anchor = root.rstrip("/").split("://", 1)[-1].split(":", 1)[-1].strip("/") + "/"
     at = F.locate(anchor, F.col("_uri"))
     key = F.when(at > 0, F.expr(f"substr(_uri, locate('{anchor}', _uri) + {len(anchor)})")).otherwise(F.col("_uri"))
     return files.select(key.alias("path"), "content")
 
 
-def read_log_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
-    """Raw log lines (``file_path``, ``line_no``, ``line``) of the JSON Lines files under the prefix.
-
-    Lines are numbered from 1; a final line break does not add an empty line,
-    and a carriage return before a line break is dropped.
-    """
-    files = _read_whole_files(spark, root, prefix)
+def _split_lines(files: DataFrame) -> DataFrame:
+    """(path, content) rows as numbered lines (``file_path``, ``line_no``, ``line``)."""
     body = F.regexp_replace(F.col("content"), r"\r?\n\z", "")
     lines = files.select(
         F.col("path").alias("file_path"),
@@ -50,6 +49,28 @@ def read_log_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 
 
+def stream_log_files(spark: SparkSession, root: str, prefix: str = "", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw log lines of JSON Lines files as they arrive under ``root``, as a stream.
+
+    Each new file is read whole and split into numbered lines, so every
+    micro-batch holds whole files.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    files = reader.format("text").load(_prefix_glob(root.rstrip("/"), prefix) if prefix else root)
+    return _split_lines(_relative(files.select(F.input_file_name().alias("_uri"), F.col("value").alias("content")), root))
+
+
+def read_log_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
+    """Raw log lines (``file_path``, ``line_no``, ``line``) of the JSON Lines files under the prefix.
+
+    Lines are numbered from 1; a final line break does not add an empty line,
+    and a carriage return before a line break is dropped.
+    """
+    return _split_lines(_read_whole_files(spark, root, prefix))
+
+
 def read_song_files(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     """Raw song files (``path``, ``body``) under the prefix."""
     return _read_whole_files(spark, root, prefix).select("path", F.col("content").alias("body"))

@@ -64,3 +64,19 @@ def test_command_line_runs_the_whole_job(spark, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "Most played songs" in out and "Low Tide" in out
     assert Warehouse(spark, warehouse).read("songplays").count() == 7
+
+
+def test_log_files_stream_in_as_they_arrive(spark, tmp_path):
+    from playstar.streaming import event_streams as S
+
+    root = str(tmp_path / "incoming")
+    write(root, "log_data/2024/01/2024-01-01-c000.json", "\n".join(fx.EVENTS[:5] + ['{"userId":"n/a"}']) + "\n")
+    folders = S.StreamFolders(fresh_dir(spark, "file-stream"))
+    S.start_log_ingest(files.stream_log_files(spark, root), folders, fx.PATHS)
+    write(root, "log_data/2024/01/2024-01-02-c000.json", "\n".join(fx.EVENTS[5:]) + "\n\n")
+    S.start_log_ingest(files.stream_log_files(spark, root), folders, fx.PATHS)
+    counts = {r[0]: (r[1], r[2]) for r in S.log_ingest_result(spark, folders).collect()}
+    assert counts == {
+        "log_data/2024/01/2024-01-01-c000.json": (5, 1),
+        "log_data/2024/01/2024-01-02-c000.json": (5, 0),
+    }
