@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command-line command; returns the exit status."""
     args = _parser().parse_args(argv)
     spark = build_session(app_name=f"playstar-{args.command}")
     wh = Warehouse(spark, args.warehouse)

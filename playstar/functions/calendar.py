@@ -44,6 +44,7 @@ def event_day(ts: Column | str) -> Column:
 
 
 def hour_of(ts: Column | str) -> Column:
+    """Hour of day, 0-23, of the wall clock of ``ts``."""
     return int_div(F.pmod(epoch_seconds(ts), F.lit(SECONDS_PER_DAY).cast("long")), 3600).cast("int")
 
 
@@ -55,10 +56,12 @@ def week_start(day: Column | str) -> Column:
 
 
 def month_of(ts: Column | str) -> Column:
+    """Month, 1-12, of the wall clock of ``ts``."""
     return F.month(event_day(ts))
 
 
 def year_of(ts: Column | str) -> Column:
+    """Calendar year of the wall clock of ``ts``."""
     return F.year(event_day(ts))
 
 

@@ -68,6 +68,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 
 
 def monthly_active_users(events: DataFrame) -> DataFrame:
+    """Per calendar month: distinct active users."""
     rows = _known(events)
     return rows.groupBy(year_of("ts").alias("year"), month_of("ts").alias("month")).agg(
         F.count_distinct("userId").alias("active_users")

@@ -28,11 +28,13 @@ def distinct_estimate(c: F.Column, lg_k: int = HLL_LG_K) -> F.Column:
 
 
 def approx_daily_listeners(events: DataFrame) -> DataFrame:
+    """Per calendar day: estimated distinct listeners (sketch)."""
     rows = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     return rows.groupBy(event_day("ts").alias("day")).agg(distinct_estimate(F.col("userId")).alias("active_users_est"))
 
 
 def approx_song_listeners(events: DataFrame) -> DataFrame:
+    """Per (song, artist) spelling: estimated distinct listeners (sketch)."""
     return logged_plays(events).groupBy("song", "artist").agg(
         distinct_estimate(F.col("userId")).alias("listeners_est")
     )

@@ -103,6 +103,7 @@ def platform_of(user_agent: Column) -> Column:
 
 
 def user_agent_platforms(events: DataFrame) -> DataFrame:
+    """Per client platform derived from the user agent: events and distinct users."""
     return events.groupBy(platform_of(F.col("userAgent")).alias("platform")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("userId").alias("users")
     )

@@ -180,6 +180,7 @@ def wall_clock_sql(column: str) -> str:
 
 
 def event_day_sql(column: str) -> str:
+    """DuckDB calendar date of a millisecond time, as ``event_day`` computes it."""
     return f"CAST({wall_clock_sql(column)} AS DATE)"
 
 

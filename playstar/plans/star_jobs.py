@@ -20,42 +20,52 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songplays fact built from the landed event log and catalog."""
     return star.build_songplays(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users dimension built from the landed event log."""
     return star.build_users(listen_events(spark, data_dir))
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs dimension built from the landed catalog."""
     return star.build_songs(catalog_songs(spark, data_dir))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists dimension built from the landed catalog."""
     return star.build_artists(catalog_songs(spark, data_dir))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension built from the landed event log."""
     return star.build_time(listen_events(spark, data_dir))
 
 
 def free_and_paid_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of paid users-dimension rows whose user also held the free level."""
     return reports.free_and_paid_users(star.build_users(listen_events(spark, data_dir)))
 
 
 def user_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven counts describing the users dimension."""
     return reports.user_type_counts(star.build_users(listen_events(spark, data_dir)))
 
 
 def song_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the songs dimension."""
     return reports.song_count(star.build_songs(catalog_songs(spark, data_dir)))
 
 
 def artist_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the artists dimension."""
     return reports.artist_count(star.build_artists(catalog_songs(spark, data_dir)))
 
 
 def plays_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users ranked by plays joined to the users dimension."""
     s = _star(spark, data_dir)
     return reports.plays_by_user(s["songplays"], s["users"])
 
@@ -80,11 +90,13 @@ plays_by_weekday = _plays_by("weekday")
 
 
 def popular_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist names ranked by plays joined to the artists dimension."""
     s = _star(spark, data_dir)
     return reports.popular_artists(s["songplays"], s["artists"])
 
 
 def popular_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Song titles ranked by plays joined to the songs dimension."""
     s = _star(spark, data_dir)
     return reports.popular_songs(s["songplays"], s["songs"])
 

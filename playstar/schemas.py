@@ -144,4 +144,5 @@ def max_bytes(field: StructField) -> int | None:
 
 
 def column_names(schema: StructType) -> list[str]:
+    """Column names of a schema, in order."""
     return [f.name for f in schema.fields]

@@ -47,6 +47,7 @@ def in_prefix(path: Column, prefix: str) -> Column:
 
 
 def select_lines(log_lines: DataFrame, prefix: str = DEFAULT_LOG_PREFIX) -> DataFrame:
+    """Raw lines of the files whose path starts with ``prefix``."""
     return log_lines.where(in_prefix(F.col("file_path"), prefix))
 
 
@@ -72,8 +73,10 @@ def load_strict(log_lines: DataFrame, paths: list[str], prefix: str = DEFAULT_LO
 
 
 def good_rows(judged: DataFrame) -> DataFrame:
+    """Typed staging rows of the records judged good."""
     return judged.where(F.col("reason").isNull()).select(*column_names(STAGING_EVENTS))
 
 
 def bad_rows(judged: DataFrame) -> DataFrame:
+    """Records judged bad, with their text and reason."""
     return judged.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")

@@ -32,6 +32,7 @@ LANDED = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a landed table's Parquet file in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -41,20 +42,25 @@ def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed event log."""
     return read_landed(spark, data_dir, "listen_events")
 
 
 def catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed song catalog."""
     return read_landed(spark, data_dir, "catalog_songs")
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw event-log lines."""
     return read_landed(spark, data_dir, "log_lines")
 
 
 def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw song files."""
     return read_landed(spark, data_dir, "song_files")
 
 
 def event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON path list of the event log."""
     return read_landed(spark, data_dir, "event_paths")

@@ -61,6 +61,7 @@ def start_hourly_plays(events: DataFrame, folders: StreamFolders) -> None:
 
 
 def hourly_plays_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Final hourly play counts from the stream's output."""
     return EpochSink(folders.output()).read_latest(spark, HOURLY_PLAYS, ["window_start"])
 
 
@@ -82,6 +83,7 @@ def start_song_counts(events: DataFrame, folders: StreamFolders) -> None:
 
 
 def song_counts_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Final play counts per (song, artist) from the stream's output."""
     return EpochSink(folders.output()).read_latest(spark, SONG_COUNTS, ["song", "artist"])
 
 
@@ -98,6 +100,7 @@ def start_daily_listeners(events: DataFrame, folders: StreamFolders) -> None:
 
 
 def daily_listeners_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Final distinct listeners per day from the stream's output."""
     return EpochSink(folders.output()).read_latest(spark, DAILY_LISTENERS, ["day"])
 
 
@@ -107,6 +110,7 @@ def start_dedupe_events(events: DataFrame, folders: StreamFolders) -> None:
 
 
 def dedupe_events_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Distinct event rows emitted by the stream."""
     return EpochSink(folders.output()).read_appended(spark, STAGING_EVENTS).select(*column_names(STAGING_EVENTS))
 
 
@@ -136,6 +140,7 @@ def start_user_visits(events: DataFrame, folders: StreamFolders) -> None:
 
 
 def user_visits_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Final visits from the stream's latest complete output."""
     return EpochSink(folders.output()).read_last_epoch(spark, VISITS)
 
 
@@ -186,6 +191,7 @@ def start_log_ingest(lines: DataFrame, folders: StreamFolders, paths: list[str])
 
 
 def log_ingest_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Good and bad line counts per raw file from the stream's output."""
     counts = EpochSink(folders.output("line_counts")).read_appended(spark, LINE_COUNTS)
     return counts.groupBy("file_path").agg(
         F.sum("good_lines").cast("long").alias("good_lines"), F.sum("bad_lines").cast("long").alias("bad_lines")
@@ -193,6 +199,7 @@ def log_ingest_result(spark: SparkSession, folders: StreamFolders) -> DataFrame:
 
 
 def log_ingest_staging(spark: SparkSession, folders: StreamFolders) -> DataFrame:
+    """Staging rows written by the ingesting stream."""
     return EpochSink(folders.output("staging_events")).read_appended(spark, STAGING_EVENTS)
 
 

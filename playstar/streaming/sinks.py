@@ -39,6 +39,7 @@ def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a path exists on the cluster's file system."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
