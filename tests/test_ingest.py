@@ -12,6 +12,7 @@ from tests import fixtures as fx
 
 
 def good_event(**extra):
+    # A made-up event line; tests override fields to make it bad in one way.
     fields = {"userId": "7", "firstName": "Ida", "level": "free", "ts": 1600000000000, "sessionId": 3, "page": "Home"}
     fields.update(extra)
     return fx.event_line(**fields)
