@@ -179,32 +179,43 @@ def free_to_paid_conversion(events: DataFrame) -> DataFrame:
 
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
-    """Users at each step: active, opened the upgrade page, confirmed, then played as paid."""
+    """Users at each step: active, opened the upgrade page, confirmed, then played as paid.
+
+    A user confirmed if some 'ConfirmPremium' row is at or after their first
+    'GoPremium' row, and played as paid if their last paid play is at or after
+    the first such confirming row. One per-user aggregation gives the first
+    upgrade-page time and the last paid play; one filtered pass over the
+    confirmation rows gives the first confirming time.
+    """
     rows = _known(events).select(F.col("userId").alias("user_id"), "ts", "page", "level")
-    active = rows.select("user_id").distinct()
-    opened = rows.where(F.col("page") == "GoPremium").groupBy("user_id").agg(F.min("ts").alias("open_ts"))
+    per_user = rows.groupBy("user_id").agg(
+        F.min(F.when(F.col("page") == "GoPremium", F.col("ts"))).alias("open_ts"),
+        F.max(F.when((F.col("page") == PLAY_PAGE) & (F.col("level") == "paid"), F.col("ts"))).alias("last_paid_ts"),
+    )
     confirmed = (
         rows.where(F.col("page") == "ConfirmPremium")
-        .join(opened, "user_id")
+        .join(per_user.where(F.col("open_ts").isNotNull()).select("user_id", "open_ts"), "user_id")
         .where(F.col("ts") >= F.col("open_ts"))
         .groupBy("user_id")
         .agg(F.min("ts").alias("confirm_ts"))
     )
-    paid_play = (
-        rows.where((F.col("page") == PLAY_PAGE) & (F.col("level") == "paid"))
-        .groupBy("user_id")
-        .agg(F.max("ts").alias("last_paid_ts"))
-        .join(confirmed, "user_id")
-        .where(F.col("last_paid_ts") >= F.col("confirm_ts"))
+    counts = per_user.join(confirmed, "user_id", "left").agg(
+        F.count(F.lit(1)).alias("active"),
+        F.count("open_ts").alias("opened"),
+        F.count("confirm_ts").alias("confirmed"),
+        F.count_if(F.col("last_paid_ts") >= F.col("confirm_ts")).alias("paid_play"),
     )
-    steps = [(1, "active", active), (2, "opened", opened), (3, "confirmed", confirmed), (4, "paid_play", paid_play)]
-    out = None
-    for no, name, users in steps:
-        part = users.agg(F.count(F.lit(1)).alias("users")).select(
-            F.lit(no).cast("int").alias("step"), F.lit(name).alias("step_name"), "users"
+    steps = [(1, "active"), (2, "opened"), (3, "confirmed"), (4, "paid_play")]
+    return counts.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(no).cast("int").alias("step"), F.lit(name).alias("step_name"), F.col(name).alias("users"))
+                    for no, name in steps
+                ]
+            )
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+    )
 
 
 def ads_per_free_user_month(events: DataFrame) -> DataFrame:
