@@ -98,7 +98,10 @@ def convert(text: Column, number: Column | None, field: StructField) -> Converte
     present = F.trim(text) != F.lit("")
     if isinstance(dt, (IntegerType, LongType)):
         low, high = _RANGES[type(dt)]
-        ok = (number == F.floor(number)) & (number >= F.lit(low)) & (number <= F.lit(high))
+        # A nonzero digit after the point is a fraction even where the decimal
+        # conversion rounds it away (more than 18 fractional digits).
+        fraction = F.coalesce(F.trim(text).rlike(r"^[+-]?\d*\.\d*[1-9]\d*$"), F.lit(False))
+        ok = (number == F.floor(number)) & (number >= F.lit(low)) & (number <= F.lit(high)) & ~fraction
         ok = F.coalesce(ok, F.lit(False))
         reason = F.when(present & ~ok, F.lit(f"{name} is not a whole {dt.simpleString()} in range"))
         return Converted(F.when(ok, number).cast(dt), reason)

@@ -17,7 +17,9 @@ def number_texts():
     fractional = st.decimals(min_value=-10**6, max_value=10**6, places=3, allow_nan=False, allow_infinity=False)
     plain = st.one_of(whole.map(str), fractional.map(str), whole.map(lambda i: f"{i}.0"), whole.map(lambda i: f"{i}E0"))
     padded = plain.map(lambda s: f"  {s} ")
-    junk = st.sampled_from(["", "   ", "abc", "n/a", "1,5", "0x10", "NaN", "--1", "1e", "true"])
+    junk = st.sampled_from(
+        ["", "   ", "abc", "n/a", "1,5", "0x10", "NaN", "--1", "1e", "true", "1.0000000000000000000001", "7.000000000000000000000"]
+    )
     return st.one_of(plain, padded, junk)
 
 
