@@ -1,6 +1,7 @@
 """The JSON load rules, checked against a plain-Python model on random values."""
 
 import json
+import struct
 from decimal import Decimal, InvalidOperation
 
 from hypothesis import given, settings
@@ -61,3 +62,50 @@ def test_int_column_follows_the_rules(spark, values):
         assert got[i][0] == accepted, (kind, value, got[i])
         if accepted:
             assert got[i][1] == expected, (kind, value, got[i])
+
+
+def model_float(kind, value):
+    """(accepted, value) under the rules for a float column."""
+    if kind in ("null", "absent"):
+        return True, None
+    text = str(value) if kind == "bare" else value
+    if kind == "quoted" and text.strip() == "":
+        return True, None
+    try:
+        d = Decimal(text.strip())
+    except InvalidOperation:
+        return False, None
+    if d.is_nan():
+        # Spark reads the text NaN as a float NaN.
+        return True, "nan"
+    return True, float(d)
+
+
+@settings(max_examples=3, deadline=None)
+@given(
+    st.lists(json_value(), min_size=100, max_size=100),
+    st.lists(st.text(min_size=0, max_size=40), min_size=100, max_size=100),
+)
+def test_float_and_width_rules(spark, values, genders):
+    lines = []
+    for (kind, value), gender in zip(values, genders):
+        fields = {"ts": 1, "gender": gender}
+        if kind != "absent":
+            fields["length"] = value
+        lines.append(json.dumps(fields))
+    judged = event_log.judge_lines(fx.log_lines_df(spark, lines), fx.PATHS)
+    got = {r["line_no"]: (r["reason"], r["length"], r["gender"]) for r in judged.collect()}
+    for i, ((kind, value), gender) in enumerate(zip(values, genders), start=1):
+        reason, length, stored_gender = got[i]
+        float_ok, expected = model_float(kind, value)
+        wide = len(gender.encode("utf-8")) > 64
+        assert (reason is None) == (float_ok and not wide), (kind, value, gender, reason)
+        if reason is None:
+            assert stored_gender == gender
+            if expected == "nan":
+                assert length != length
+            elif expected is not None:
+                # Stored as a 32-bit float.
+                assert length == struct.unpack("f", struct.pack("f", expected))[0], (value, length)
+            else:
+                assert length is None
