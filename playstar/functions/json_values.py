@@ -18,6 +18,7 @@ loads.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -68,6 +69,35 @@ def extract_text(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
+_BRACKET_KEY = re.compile(r"^\$\['((?:[^'\\]|\\.)*)'\]$")
+_DOT_KEY = re.compile(r"^\$\.([A-Za-z_][A-Za-z0-9_]*)$")
+
+
+def top_level_key(path: str) -> str | None:
+    """The key a path like ``$['key']`` or ``$.key`` names, or None for any other path."""
+    m = _BRACKET_KEY.match(path)
+    if m:
+        return re.sub(r"\\(.)", r"\1", m.group(1))
+    m = _DOT_KEY.match(path)
+    return m.group(1) if m else None
+
+
+def extract_texts(parsed: Column, paths: list[str]) -> list[Column]:
+    """The values at several JSON paths as text, in path order.
+
+    When every path names a distinct top-level key, the object is cast once to
+    a struct of string fields, which looks each key up in a single pass;
+    otherwise each path is extracted on its own. Both keep numbers exactly as
+    parsed and match keys case-sensitively.
+    """
+    keys = [top_level_key(p) for p in paths]
+    if all(k is not None for k in keys) and len(set(keys)) == len(keys):
+        fields = ",".join("`" + k.replace("`", "``") + "`:string" for k in keys)
+        record = F.try_variant_get(parsed, "$", f"struct<{fields}>")
+        return [record.getField(k) for k in keys]
+    return [extract_text(parsed, p) for p in paths]
+
+
 def numeric_text(text: Column) -> Column:
     """Trimmed text of a numeric value; NULL when absent, JSON null or empty."""
     return F.nullif(F.trim(text), F.lit(""))
@@ -145,7 +175,7 @@ def judge_records(records: DataFrame, text: str, keep: list[str], paths: list[st
         *keep,
         text,
         is_single_object(F.col(text), F.col("_v")).alias("_one_object"),
-        *[extract_text(F.col("_v"), p).alias(r) for p, r in zip(paths, raw)],
+        *[value.alias(r) for value, r in zip(extract_texts(F.col("_v"), paths), raw)],
     )
     numeric = [not isinstance(f.dataType, StringType) for f in fields]
     numbered = extracted.select(
