@@ -177,15 +177,16 @@ def listener_communities(events: DataFrame, max_rounds: int = 20) -> DataFrame:
 
 
 def similar_listeners(
-    events: DataFrame, min_songs: int = 10, bands: int = 80, rows_per_band: int = 4, report_at: float = 0.5
+    events: DataFrame, min_songs: int = 10, bands: int = 120, rows_per_band: int = 4, report_at: float = 0.5
 ) -> DataFrame:
     """Pairs of users whose sets of (song, artist) pairs have Jaccard similarity of at least ``report_at``.
 
     Candidates come from MinHash locality-sensitive hashing: for each of
     ``bands`` bands a user gets a signature from ``rows_per_band`` min-hashes
     of their set, and users sharing a band signature become candidates. A pair
-    with similarity J is a candidate with probability 1 - (1 - J**4)**80, above
-    0.9999 at J = 0.6, while dissimilar pairs rarely are. Every candidate's
+    with similarity J is a candidate with probability 1 - (1 - J**4)**120, which
+    misses a pair at J = 0.6 about once in 17 million, while pairs below J = 0.2
+    rarely qualify. Every candidate's
     similarity is then computed exactly from the sets, so ``jaccard_est`` is the
     exact value. Only users with at least ``min_songs`` pairs take part.
     """
