@@ -58,16 +58,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     link like others; their group's id is NULL only if no member has one. No
     rows give no rows.
 
-    Sets are told apart by 64-bit hashes; two different ones of 10^9 sets coincide
-    with a probability of about 3%.
+    Sets are told apart by 60-bit hashes; of 10^8 different sets, two coincide with
+    a probability of less than 1%.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     table = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
     indexed = stored(
-        docs.mapInArrow(_indexer(table, words, percent), "doc_id long, n int, node long, rare float, keys array<long>"),
+        docs.mapInArrow(_indexer(table, words, percent), "doc_id long, n int, node long, keys array<long>"),
         "shingle-index",
     )
-    links = _links(docs, indexed, words, percent)
+    links = _links(docs, indexed, words, percent, table)
     groups = connected_components(links)
     members = indexed.select("doc_id", "n", "node")
     sets = members.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low"))
@@ -173,17 +173,16 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.
 
 
 def _indexer(table, words: int, percent: int):
-    """Arrow function: per row its set size, set hash, share of rare shingles and prefix keys."""
+    """Arrow function: per row its set size, its node and its prefix keys."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = table.value
         for batch in batches:
-            n, node, rare, keys = [], [], [], []
+            n, node, keys = [], [], []
             for shingles in _sets(batch.column("text"), words):
                 frequent = _is_frequent(common, shingles)
                 n.append(len(shingles))
-                node.append(_set_hash(shingles))
-                rare.append(1 - frequent.mean() if len(shingles) else 0.0)
+                node.append(_node(shingles, frequent))
                 # A set of one shingle has no partner but its own copies.
                 keys.append(prefix_keys(shingles, frequent, percent).view(np.int64) if len(shingles) > 1 else [])
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
@@ -193,64 +192,61 @@ def _indexer(table, words: int, percent: int):
                     batch.column("doc_id"),
                     pa.array(n, pa.int32()),
                     pa.array(np.array(node, np.uint64).view(np.int64)),
-                    pa.array(rare, pa.float32()),
                     pa.ListArray.from_arrays(ends, flat),
                 ],
-                ["doc_id", "n", "node", "rare", "keys"],
+                ["doc_id", "n", "node", "keys"],
             )
 
     return index
 
 
-def _set_hash(shingles: np.ndarray) -> int:
-    return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0])
+def _node(shingles: np.ndarray, frequent: np.ndarray) -> int:
+    """Id of a set: its share of rare shingles in sixteenths, then its hash. So the best hub has the smallest id."""
+    rare = np.uint64(15 - int(15 * frequent.mean()) if len(shingles) else 0)
+    total = mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))
+    return int(rare << np.uint64(59) | mix(np.array([total]))[0] >> np.uint64(5))
 
 
-def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int) -> DataFrame:
+def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int, table) -> DataFrame:
     """Links between different sets that connect all sets of a group, as ``one, two``."""
-    entry = indexed.select(F.explode("keys").alias("key"), F.struct("rare", "node", "n").alias("set"))
-    hubs = (
-        entry.groupBy("key").agg(F.min("set").alias("hub"), F.max("set.node").alias("x"), F.min("set.node").alias("y"))
-    ).where("x <> y")
-    shared = stored(
-        entry.join(hubs, "key").select(
-            "key", F.col("hub.node").alias("hub"), "set.node", "set.n"
-        ).distinct(),
-        "shared-keys",
-    )
-    texts = _sets_of(docs, indexed, shared.select("node").distinct(), words)
-    stars = stored(_compared(shared.where("node <> hub").select("hub", "node").distinct(), texts, percent), "stars")
+    sets = indexed.where("size(keys) > 0").select("node", "n", "keys").dropDuplicates(["node"])
+    # Copies are gone, so the index is dealt out once, by key, for finding hubs and for joining them.
+    entry = sets.select(F.explode("keys").alias("key"), "node").repartition("key")
+    hubs = entry.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
+    shared = stored(entry.join(hubs.select("key", "hub"), "key"), "shared-keys")
+    sizes = indexed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"))
+    sizes = stored(sizes, "set-sizes")
+    texts = _sets_of(docs, indexed, sizes.select("node"), words, table)
+    stars = shared.where("node <> hub").select("hub", "node").distinct()
+    stars = stored(_compared(stars, sizes, texts, percent), "stars")
     groups = connected_components(stars.where("linked").select("one", "two"))
 
     # What is left: sets that share a key and are in different groups after all hubs were tried.
+    homes = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
     placed = (
-        shared.join(groups, "node", "left")
+        shared.where("node <> hub")
+        .join(groups, "node", "left")
+        .join(homes, "hub", "left")
         .join(stars.select(F.col("one").alias("hub"), F.col("two").alias("node"), "distance"), ["hub", "node"], "left")
-        .select(
-            "key", "hub", "node", "n",
-            F.coalesce("component", "node").alias("component"),
-            F.coalesce("distance", F.lit(0.0)).alias("distance"),
-        )
+        .select("key", "node", "distance", F.coalesce("component", "node").alias("component"), F.coalesce("home", "hub").alias("home"))
     )
-    homes = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
-    placed = placed.join(homes, "hub", "left").withColumn("away", F.col("component") != F.coalesce("home", "hub"))
-    placed = stored(placed, "placed-keys")
+    placed = stored(placed.withColumn("away", F.col("component") != F.col("home")), "placed-keys")
     reach = 1 - percent / 100 + 1e-6
-    one, two = placed.where("away and node <> hub").alias("one"), placed.where("node <> hub").alias("two")
+    one, two = placed.where("away").alias("one"), placed.alias("two")
     rest = (
         one.join(two, F.col("one.key") == F.col("two.key"))
         .where(F.col("one.component") != F.col("two.component"))
         .where(~F.col("two.away") | (F.col("one.node") < F.col("two.node")))
-        .where(F.abs(F.col("one.distance") - F.col("two.distance")) <= reach)
-        .where(F.least("one.n", "two.n") * 100 >= F.greatest("one.n", "two.n") * percent)
+        # Sets of too different sizes for their hub were not measured against it.
+        .where(F.coalesce(F.abs(F.col("one.distance") - F.col("two.distance")) <= reach, F.lit(True)))
         .select(F.col("one.node").alias("one"), F.col("two.node").alias("two"))
         .distinct()
     )
-    more = _compared(rest, texts, percent).where("linked")
+    more = _compared(rest, sizes, texts, percent).where("linked")
     return stars.where("linked").select("one", "two").union(more.select("one", "two"))
 
 
-def _sets_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+def _sets_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame, words: int, table) -> DataFrame:
     """Whole shingle sets of ``nodes``, from one document that has each: ``node, shingles``."""
     owners = indexed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     owners = owners.select(F.col("doc_id").alias("owner")).distinct()
@@ -259,14 +255,17 @@ def _sets_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame, words: int)
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column("text"), words))
-            node = np.array([_set_hash(s) for s in sets], np.uint64).view(np.int64)
+            node = np.array([_node(s, _is_frequent(table.value, s)) for s in sets], np.uint64).view(np.int64)
             yield pa.record_batch({"node": pa.array(node), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
     return stored(kept.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Jaccard distance of each pair of nodes and whether it links: ``one, two, distance, linked``."""
+def _compared(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Jaccard distance of each pair of nodes and whether it links: ``one, two, distance, linked``.
+
+    Pairs whose sizes alone rule out a link are left out.
+    """
     one, two = pairs.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,6 +285,10 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     return (
         pairs.select(F.col(one).alias("one"), F.col(two).alias("two"))
+        .join(sizes.select(F.col("node").alias("one"), F.col("n").alias("n1")), "one")
+        .join(sizes.select(F.col("node").alias("two"), F.col("n").alias("n2")), "two")
+        .where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
+        .select("one", "two")
         .join(sets.select(F.col("node").alias("one"), F.col("shingles").alias("a")), "one")
         .join(sets.select(F.col("node").alias("two"), F.col("shingles").alias("b")), "two")
         .select("one", "two", "a", "b")
