@@ -216,9 +216,9 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int, table)
     shared = stored(entry.join(hubs.select("key", "hub"), "key"), "shared-keys")
     sizes = indexed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"))
     sizes = stored(sizes, "set-sizes")
-    texts = _sets_of(docs, indexed, sizes.select("node"), words, table)
+    compare = lambda pairs: _compared(pairs, sizes, lambda nodes: _sets_of(docs, indexed, nodes, words, table), percent)
     stars = shared.where("node <> hub").select("hub", "node").distinct()
-    stars = stored(_compared(stars, sizes, texts, percent), "stars")
+    stars = stored(compare(stars), "stars")
     groups = connected_components(stars.where("linked").select("one", "two"))
 
     # What is left: sets that share a key and are in different groups after all hubs were tried.
@@ -242,7 +242,7 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int, table)
         .select(F.col("one.node").alias("one"), F.col("two.node").alias("two"))
         .distinct()
     )
-    more = _compared(rest, sizes, texts, percent).where("linked")
+    more = compare(rest).where("linked")
     return stars.where("linked").select("one", "two").union(more.select("one", "two"))
 
 
@@ -258,10 +258,10 @@ def _sets_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame, words: int,
             node = np.array([_node(s, _is_frequent(table.value, s)) for s in sets], np.uint64).view(np.int64)
             yield pa.record_batch({"node": pa.array(node), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return stored(kept.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    return kept.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"])
 
 
-def _compared(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, sizes: DataFrame, sets_of, percent: int) -> DataFrame:
     """Jaccard distance of each pair of nodes and whether it links: ``one, two, distance, linked``.
 
     Pairs whose sizes alone rule out a link are left out.
@@ -283,13 +283,17 @@ def _compared(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int)
                 ["one", "two", "distance", "linked"],
             )
 
-    return (
+    pairs = stored(
         pairs.select(F.col(one).alias("one"), F.col(two).alias("two"))
         .join(sizes.select(F.col("node").alias("one"), F.col("n").alias("n1")), "one")
         .join(sizes.select(F.col("node").alias("two"), F.col("n").alias("n2")), "two")
         .where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
-        .select("one", "two")
-        .join(sets.select(F.col("node").alias("one"), F.col("shingles").alias("a")), "one")
+        .select("one", "two"),
+        "set-pairs",
+    )
+    sets = sets_of(pairs.select(F.explode(F.array("one", "two")).alias("node")).distinct())
+    return (
+        pairs.join(sets.select(F.col("node").alias("one"), F.col("shingles").alias("a")), "one")
         .join(sets.select(F.col("node").alias("two"), F.col("shingles").alias("b")), "two")
         .select("one", "two", "a", "b")
         .mapInArrow(compare, "one long, two long, distance double, linked boolean")
