@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from playstar.llm.words import ALPHANUMERIC, Words, stretches
 
@@ -59,7 +60,7 @@ def contaminated(docs: DataFrame, passages: DataFrame, run: int = 5, coverage: f
     out = None
     for block in _blocks(passages, run):
         part = found.mapInArrow(
-            _finder(found.sparkSession.sparkContext.broadcast(block), run, coverage),
+            _finder(found.sparkSession.sparkContext.broadcast(block), run, coverage, to_arrow_type(passages.schema["item_id"].dataType)),
             f"doc_id long, item_id {kind}, covered_words int, coverage double",
         )
         out = part if out is None else out.union(part)
@@ -168,7 +169,7 @@ def _matches(words: Words, passages: Passages, run: int, coverage: float) -> Ite
             yield int(text[b]), int(item[b]), covered
 
 
-def _finder(block, run: int, coverage: float):
+def _finder(block, run: int, coverage: float, id_type: pa.DataType):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = block.value
         for batch in batches:
@@ -183,7 +184,7 @@ def _finder(block, run: int, coverage: float):
                 yield pa.record_batch(
                     [
                         batch.column("doc_id").take(pa.array(rows, pa.int64())),
-                        pa.array([passages.ids[i] for i in items]),
+                        pa.array([passages.ids[i] for i in items], id_type),
                         pa.array(covered, pa.int32()),
                         pa.array(share, pa.float64()),
                     ],

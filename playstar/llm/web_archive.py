@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from playstar.session import fresh_dir
 
-#: Archives hold about so many bytes of payload.
-ARCHIVE_BYTES = 32 << 20
 CAPTURE = (
     "url_key string, captured_at string, page_id long, archive string, offset long, record_type string, "
     "payload_bytes long, payload_digest string, refers_to long"
@@ -51,8 +49,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).cast("long").alias("size"),
     )
     owners = body.select("page_id", "digest", "size").where(F.col("size") >= least_bytes)
-    owners = owners.groupBy("digest").agg(F.max("page_id").alias("owner"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("n"))
-    size = owners.agg(F.sum(F.col("total") / F.col("n"))).first()[0] or 0
+    owners = owners.groupBy("digest").agg(F.max("page_id").alias("owner"), F.count(F.lit(1)).alias("n"))
     revisit = F.col("owner").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("owner"))
     payload = F.when(revisit, "").otherwise(F.col("payload"))
     # Blanks in URLs are escaped, so that no line break in them ends a header.
@@ -68,12 +65,10 @@ def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T0
         F.concat(F.lit("Content-Length: "), F.octet_length(payload).cast("string")),
     ]
     record = F.concat(F.concat_ws(_LINE, *header), F.lit(_LINE * 2), payload, F.lit(_LINE))
-    archives = max(1, -(-int(size) // ARCHIVE_BYTES))
+    # A merge join moves each payload once, and adaptive execution gives its partitions, hence the archives, a like size.
     (
-        body.join(owners.where("n > 1").select("digest", "owner"), "digest", "left")
-        .select(record.alias("value"), F.xxhash64("page_id", "digest").alias("spread"))
-        .repartition(archives, "spread")
-        .select("value")
+        body.join(owners.where("n > 1").select("digest", "owner").hint("merge"), "digest", "left")
+        .select(record.alias("value"))
         .write.text(path, compression="gzip", lineSep=_LINE)
     )
 
