@@ -52,9 +52,12 @@ def is_single_object(text: Column, parsed: Column) -> Column:
     """True when ``text`` holds exactly one JSON object and nothing else.
 
     ``try_parse_json`` ignores anything after the first value, so the text is
-    also wrapped in brackets and must form a one-element JSON array.
+    also wrapped in brackets and must form a one-element JSON array. With another
+    element behind it there must be two: text that closes the bracket itself, such
+    as ``{}],[{}``, ends the array early and has one element both times.
     """
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    one_value = alone & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     starts_object = text.rlike(r"^\s*\{")
     return F.coalesce(parsed.isNotNull() & one_value & starts_object, F.lit(False))
 
@@ -98,6 +101,9 @@ def extract_texts(parsed: Column, paths: list[str]) -> list[Column]:
     return [extract_text(parsed, p) for p in paths]
 
 
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def numeric_text(text: Column) -> Column:
     """Trimmed text of a numeric value; NULL when absent, JSON null or empty."""
     return F.nullif(F.trim(text), F.lit(""))
@@ -136,7 +142,10 @@ def convert(text: Column, number: Column | None, field: StructField) -> Converte
         reason = F.when(present & ~ok, F.lit(f"{name} is not a whole {dt.simpleString()} in range"))
         return Converted(F.when(ok, number).cast(dt), reason)
     if isinstance(dt, FloatType):
-        return Converted(number, F.when(present & number.isNull(), F.lit(f"{name} is not a number")))
+        # A cast alone also takes "12f" and "NaN", and makes infinity of what is too large.
+        finite = F.trim(text).rlike(_NUMBER) & (F.abs(number) < F.lit(float("inf")))
+        ok = F.coalesce(finite, F.lit(False))
+        return Converted(F.when(ok, number), F.when(present & ~ok, F.lit(f"{name} is not a number")))
     raise TypeError(f"no JSON conversion for {dt}")
 
 

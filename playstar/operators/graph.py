@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.operators.components import connected_components
 from playstar.operators.popularity import PLAY_PAGE
 from playstar.session import checkpoint_root
 
@@ -36,35 +37,25 @@ def _materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
-def listener_components(events: DataFrame, max_iterations: int = 100) -> DataFrame:
+def listener_components(events: DataFrame) -> DataFrame:
     """Connected components of the user-artist graph, labelled by their smallest user id.
 
-    Min-label propagation: artists take the smallest label of their users, users
-    the smallest label of their artists, until no label changes.
+    Each user is linked to the smallest user id of every artist they play, which
+    connects the same users with one link per bipartite edge.
     """
     edges = _materialize(listening_edges(events))
-    labels = _materialize(edges.select("user_id").distinct().withColumn("component", F.col("user_id")))
-    for _ in range(max_iterations):
-        artist_labels = edges.join(labels, "user_id").groupBy("artist").agg(F.min("component").alias("a_label"))
-        user_labels = edges.join(artist_labels, "artist").groupBy("user_id").agg(F.min("a_label").alias("component"))
-        updated = _materialize(user_labels)
-        changed = (
-            updated.join(labels.withColumnRenamed("component", "old"), "user_id")
-            .where(F.col("component") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_iterations} iterations")
+    hubs = edges.groupBy("artist").agg(F.min("user_id").alias("hub"))
+    groups = connected_components(edges.join(hubs, "artist").select("user_id", "hub"))
+    users = edges.select("user_id").distinct()
+    labels = users.join(groups, F.col("user_id") == F.col("node"), "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component")
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_users"))
     return labels.join(sizes, "component").select("user_id", "component", "component_users")
 
 
 def artist_colisten_rank(
-    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 1000
+    events: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Weighted PageRank of artists linked by shared listeners.
 
@@ -91,7 +82,7 @@ def artist_colisten_rank(
         return spark.createDataFrame([], "artist string, rank double")
     ranks = _materialize(artists.select("artist", "deg", "w_out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    while True:
         x = ranks.where(F.col("w_out") > 0).select("artist", (F.col("rank") / F.col("w_out")).alias("x"))
         per_user = edges.join(x, "artist").groupBy("user_id").agg(F.sum("x").alias("t"))
         inflow = edges.join(per_user, "user_id").groupBy("artist").agg(F.sum("t").alias("y"))
@@ -117,10 +108,7 @@ def artist_colisten_rank(
         ).first()
         ranks = updated.select("artist", "deg", "w_out", F.col("new_rank").alias("rank"))
         if delta <= tolerance:
-            break
-    else:
-        raise RuntimeError(f"ranks did not converge in {max_iterations} iterations")
-    return ranks.select("artist", "rank")
+            return ranks.select("artist", "rank")
 
 
 def listener_communities(events: DataFrame, max_rounds: int = 20) -> DataFrame:
