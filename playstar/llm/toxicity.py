@@ -79,7 +79,7 @@ def fit_toxicity(
     """Learn from ``labelled`` (``text, toxic``), on at most ``rows`` of its rows.
 
     Which rows are used depends on the hashes of their texts alone, so reruns
-    learn the same. Rows without a label teach nothing; NULL and empty texts
+    learn the same; copies of one text are used all or not at all. Rows without a label teach nothing; NULL and empty texts
     only move the base rate. Without any labels every text scores 0.
     ``swap_penalty`` weighs the squared difference between the scores of a text
     and its counterfactual against the classification loss.
@@ -95,13 +95,12 @@ def fit_toxicity(
             )
 
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
-    sample = (
-        known.where("toxic is not null")
-        .orderBy(F.xxhash64("text"), "text", "toxic")
-        .limit(rows)
-        .mapInArrow(featurise, "toxic int, own array<int>, other array<int>")
-        .toArrow()
-    )
+    known = known.where("toxic is not null").withColumn("place", F.xxhash64("text"))
+    # Only hashes are ordered; the texts of the sample become features where they are.
+    n, last = known.select("place").orderBy("place").limit(rows + 1).agg(F.count("place"), F.max("place")).first()
+    if n > rows:
+        known = known.where(F.col("place") < last)
+    sample = known.select("text", "toxic").mapInArrow(featurise, "toxic int, own array<int>, other array<int>").toArrow()
     own, other = (_presence(sample[c]) for c in ("own", "other"))
     return _fit(own, other, sample["toxic"].to_numpy().astype(np.float64), swap_penalty)
 
