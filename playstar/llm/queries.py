@@ -20,6 +20,8 @@ from playstar.llm.web_archive import capture_index, write_archives
 from playstar.session import fresh_dir, stored
 
 BLOCKED = ("net/", "example.com/de/")
+#: Labelled documents that the toxicity classifier learns from, at most.
+LABELS = 20_000
 ALLOWED = ("example.net/en/", "org/fr/")
 
 
@@ -85,8 +87,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """Learnt from labelled documents; every fifth one by the CRC-32 of its id is held out."""
-    docs = table(spark, data_dir, "documents", "doc_id", "text").where(_remainder(5) != 0)
-    return fit_toxicity(docs.join(table(spark, data_dir, "labels", "doc_id", "toxic").where("toxic is not null"), "doc_id"))
+    labels = table(spark, data_dir, "labels", "doc_id", "toxic").where("toxic is not null").where(_remainder(5) != 0)
+    # At most 20,000 pairs of numbers go to each executor, so no text is moved to find its label.
+    sample = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LABELS))
+    return fit_toxicity(table(spark, data_dir, "documents", "doc_id", "text").join(sample, "doc_id"), rows=LABELS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
