@@ -18,9 +18,12 @@ link. Candidates are always verified on the whole shingle sets.
 
 A key may be shared by thousands of near copies. They aren't paired with each
 other: all are compared with one hub, the document with the smallest share of
-rare shingles. Only documents that are then still in different groups are
-compared with each other, and only where the distances to their common hub allow
-a link (the Jaccard distance obeys the triangle inequality).
+rare shingles. Documents that are then still in different groups meet through
+what sets them apart from their hub: of two linked documents of which one doesn't
+link to the hub, the other must share more than half of its own differences. So
+only documents with an edit in common are compared. Far from the hub, where this
+tells little, a shared key decides, and only where the distances to the hub allow a
+link (the Jaccard distance obeys the triangle inequality).
 """
 
 from __future__ import annotations
@@ -42,6 +45,8 @@ SLOT_BITS = 26
 FREQUENT = 32
 #: ... counting stretches of about so many shingles that hold it more than once.
 COUNTED_TOGETHER = 4_000_000
+#: Sets at most so far from their hub are compared by their differences from it.
+NEAR = 0.5
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -62,12 +67,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     a probability of less than 1%.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = docs.withColumn("text_id", F.xxhash64("text"))
     table = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
     indexed = stored(
-        docs.mapInArrow(_indexer(table, words, percent), "doc_id long, n int, node long, keys array<long>"),
+        docs.mapInArrow(_indexer(table, words, percent), "doc_id long, text_id long, n int, node long, keys array<long>"),
         "shingle-index",
     )
-    links = _links(docs, indexed, words, percent, table)
+    links = _links(docs, indexed, words, percent)
     groups = connected_components(links)
     members = indexed.select("doc_id", "n", "node")
     sets = members.where("n > 0").groupBy("node").agg(F.min("doc_id").alias("low"))
@@ -190,11 +196,12 @@ def _indexer(table, words: int, percent: int):
             yield pa.record_batch(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_id"),
                     pa.array(n, pa.int32()),
                     pa.array(np.array(node, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(ends, flat),
                 ],
-                ["doc_id", "n", "node", "keys"],
+                ["doc_id", "text_id", "n", "node", "keys"],
             )
 
     return index
@@ -207,7 +214,7 @@ def _node(shingles: np.ndarray, frequent: np.ndarray) -> int:
     return int(rare << np.uint64(59) | mix(np.array([total]))[0] >> np.uint64(5))
 
 
-def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int, table) -> DataFrame:
+def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different sets that connect all sets of a group, as ``one, two``."""
     sets = indexed.where("size(keys) > 0").select("node", "n", "keys").dropDuplicates(["node"])
     # Copies are gone, so the index is dealt out once, by key, for finding hubs and for joining them.
@@ -216,71 +223,97 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int, table)
     shared = stored(entry.join(hubs.select("key", "hub"), "key"), "shared-keys")
     sizes = indexed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"))
     sizes = stored(sizes, "set-sizes")
-    compare = lambda pairs: _compared(pairs, sizes, lambda nodes: _sets_of(docs, indexed, nodes, words, table), percent)
+    compare = lambda pairs: _compared(pairs, sizes, lambda nodes: _texts_of(docs, indexed, nodes), words, percent)
     stars = shared.where("node <> hub").select("hub", "node").distinct()
     stars = stored(compare(stars), "stars")
     groups = connected_components(stars.where("linked").select("one", "two"))
 
-    # What is left: sets that share a key and are in different groups after all hubs were tried.
-    homes = groups.select(F.col("node").alias("hub"), F.col("component").alias("home"))
-    placed = (
+    # What is left: sets that share a hub or a key and are in different groups after all hubs were tried.
+    placed = stars.withColumnsRenamed({"one": "hub", "two": "node"}).join(groups, "node", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed-sets")
+    rest = _sharing_edits(placed).union(_sharing_keys(shared, placed, groups, percent)).distinct()
+    more = compare(rest).where("linked")
+    return stars.where("linked").select("one", "two").union(more.select("one", "two"))
+
+
+def _sharing_edits(placed: DataFrame) -> DataFrame:
+    """Pairs of sets near one hub that may link, by the differences from it that they share: ``one, two``."""
+    edits = placed.where(F.col("distance") <= NEAR).select(
+        "hub", "node", "component", "linked", "front", F.posexplode("gap").alias("place", "edit")
+    )
+    edits = edits.withColumn("front", F.col("place") < F.col("front")).where("front or not linked")
+    one, two = edits.where("not linked").alias("one"), edits.where("front").alias("two")
+    return (
+        one.join(two, (F.col("one.hub") == F.col("two.hub")) & (F.col("one.edit") == F.col("two.edit")))
+        .where(F.col("one.component") != F.col("two.component"))
+        .where(F.col("two.linked") | (F.col("one.front") & (F.col("one.node") < F.col("two.node"))))
+        .select(F.col("one.node").alias("one"), F.col("two.node").alias("two"))
+        .distinct()
+    )
+
+
+def _sharing_keys(shared: DataFrame, placed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a key, one of them far from its hub or of another size: ``one, two``."""
+    held = (
         shared.where("node <> hub")
+        .join(placed.select("hub", "node", "distance"), ["hub", "node"], "left")
         .join(groups, "node", "left")
-        .join(homes, "hub", "left")
-        .join(stars.select(F.col("one").alias("hub"), F.col("two").alias("node"), "distance"), ["hub", "node"], "left")
-        .select("key", "node", "distance", F.coalesce("component", "node").alias("component"), F.coalesce("home", "hub").alias("home"))
+        .select("key", "node", "distance", F.coalesce("component", "node").alias("component"))
+        .withColumn("far", F.coalesce(F.col("distance") > NEAR, F.lit(True)))
     )
-    placed = stored(placed.withColumn("away", F.col("component") != F.col("home")), "placed-keys")
     reach = 1 - percent / 100 + 1e-6
-    one, two = placed.where("away").alias("one"), placed.alias("two")
-    rest = (
+    # A set so near its hub has no link to one that is far from it.
+    held = stored(held.where(F.coalesce(F.col("distance") > NEAR - reach, F.lit(True)) | F.col("far")), "far-keys")
+    one, two = held.where("far").alias("one"), held.alias("two")
+    return (
         one.join(two, F.col("one.key") == F.col("two.key"))
         .where(F.col("one.component") != F.col("two.component"))
-        .where(~F.col("two.away") | (F.col("one.node") < F.col("two.node")))
+        .where(~F.col("two.far") | (F.col("one.node") < F.col("two.node")))
         # Sets of too different sizes for their hub were not measured against it.
         .where(F.coalesce(F.abs(F.col("one.distance") - F.col("two.distance")) <= reach, F.lit(True)))
         .select(F.col("one.node").alias("one"), F.col("two.node").alias("two"))
         .distinct()
     )
-    more = compare(rest).where("linked")
-    return stars.where("linked").select("one", "two").union(more.select("one", "two"))
 
 
-def _sets_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame, words: int, table) -> DataFrame:
-    """Whole shingle sets of ``nodes``, from one document that has each: ``node, shingles``."""
-    owners = indexed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    owners = owners.select(F.col("doc_id").alias("owner")).distinct()
-    kept = docs.join(owners, F.col("doc_id").eqNullSafe(F.col("owner")), "left_semi").select("text")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_sets(batch.column("text"), words))
-            node = np.array([_node(s, _is_frequent(table.value, s)) for s in sets], np.uint64).view(np.int64)
-            yield pa.record_batch({"node": pa.array(node), "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
-
-    return kept.mapInArrow(pack, "node long, shingles binary").dropDuplicates(["node"])
+def _texts_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """One text for each of ``nodes``: ``node, text``. Texts are moved, not their sets, as they compress better."""
+    owner = indexed.join(nodes, "node", "left_semi").groupBy("node").agg(F.min(F.struct("doc_id", "text_id")).alias("owner"))
+    owner = owner.select("node", F.col("owner.doc_id").alias("owner"), F.col("owner.text_id").alias("owned"))
+    same = F.col("doc_id").eqNullSafe(F.col("owner")) & (F.col("text_id") == F.col("owned"))
+    return docs.join(owner, same).select("node", "text").dropDuplicates(["node"])
 
 
-def _compared(pairs: DataFrame, sizes: DataFrame, sets_of, percent: int) -> DataFrame:
-    """Jaccard distance of each pair of nodes and whether it links: ``one, two, distance, linked``.
+def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent: int) -> DataFrame:
+    """Jaccard distance of each pair of nodes and whether it links: ``one, two, distance, linked, gap, front``.
 
-    Pairs whose sizes alone rule out a link are left out.
+    ``gap`` lists what only one of the two has, that of ``two`` first, for
+    pairs up to ``NEAR``. A set that links to ``two``, but not to ``one``, shares one of
+    the first ``front`` of them. Pairs whose sizes alone rule out a link are left out.
     """
     one, two = pairs.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distance, linked = [], []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(b, a), len(b) - 1)
-                both = int((b[at] == a).sum())
+            distance, linked, gaps, front = [], [], [], []
+            for a, b in zip(_sets(batch.column("a"), words), _sets(batch.column("b"), words)):
+                shared = np.isin(b, a, assume_unique=True)
+                both = int(shared.sum())
                 union = len(a) + len(b) - both
                 distance.append(1 - both / union)
                 linked.append(100 * both >= percent * union)
+                gap = np.zeros(0, np.uint64)
+                if distance[-1] <= NEAR:
+                    gap = np.concatenate([b[~shared], mix(np.setdiff1d(a, b, assume_unique=True) + np.uint64(1))])
+                must_share = ((100 + percent) * len(gap) - (100 - percent) * (len(b) - len(a))) // (2 * (100 + percent)) + 1
+                gaps.append(gap.view(np.int64))
+                front.append(len(gap) - max(must_share, 1) + 1)
             yield pa.record_batch(
-                [batch.column("one"), batch.column("two"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_())],
-                ["one", "two", "distance", "linked"],
+                [
+                    batch.column("one"), batch.column("two"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_()),
+                    pa.array(gaps, pa.list_(pa.int64())), pa.array(front, pa.int32()),
+                ],
+                ["one", "two", "distance", "linked", "gap", "front"],
             )
 
     pairs = stored(
@@ -291,10 +324,10 @@ def _compared(pairs: DataFrame, sizes: DataFrame, sets_of, percent: int) -> Data
         .select("one", "two"),
         "set-pairs",
     )
-    sets = sets_of(pairs.select(F.explode(F.array("one", "two")).alias("node")).distinct())
+    texts = texts_of(pairs.select("one").union(pairs.select("two")).toDF("node").distinct())
     return (
-        pairs.join(sets.select(F.col("node").alias("one"), F.col("shingles").alias("a")), "one")
-        .join(sets.select(F.col("node").alias("two"), F.col("shingles").alias("b")), "two")
+        pairs.join(texts.select(F.col("node").alias("one"), F.col("text").alias("a")), "one")
+        .join(texts.select(F.col("node").alias("two"), F.col("text").alias("b")), "two")
         .select("one", "two", "a", "b")
-        .mapInArrow(compare, "one long, two long, distance double, linked boolean")
+        .mapInArrow(compare, "one long, two long, distance double, linked boolean, gap array<long>, front int")
     )
