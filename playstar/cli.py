@@ -21,23 +21,6 @@ from playstar.session import build_session
 from playstar.sources import event_log, files, song_catalog
 from playstar.sources.tables import EVENT_PATHS
 
-# Display titles of the reports, in suite order.
-REPORT_TITLES = {
-    "free_and_paid_users": "Users who used both the free and the paid level",
-    "user_type_counts": "Users by type",
-    "song_count": "Songs",
-    "artist_count": "Artists",
-    "plays_by_user": "Most active users",
-    "plays_by_year": "Plays by year",
-    "plays_by_day": "Plays by day of month",
-    "plays_by_week": "Plays by week of year",
-    "plays_by_month": "Plays by month",
-    "plays_by_hour": "Plays by hour",
-    "plays_by_weekday": "Plays by day of week",
-    "popular_artists": "Most played artists",
-    "popular_songs": "Most played songs",
-}
-
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playstar", description=__doc__.split("\n")[0])
@@ -79,7 +62,7 @@ def main(argv: list[str] | None = None) -> int:
         counts.show(truncate=False)
     else:
         for name, report in reports.report_suite(wh.star()):
-            print(REPORT_TITLES[name])
+            print(reports.REPORT_TITLES[name])
             report.show(args.limit, truncate=False)
     return 0
 

@@ -149,19 +149,6 @@ def convert(text: Column, number: Column | None, field: StructField) -> Converte
     raise TypeError(f"no JSON conversion for {dt}")
 
 
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy work when the scan yields fewer tasks.
-
-    A large input already arrives in many splits and is returned unchanged; a
-    small one stored as a single row group would otherwise be parsed by one
-    task while the other cores idle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def judge_records(records: DataFrame, text: str, keep: list[str], paths: list[str], schema: StructType) -> DataFrame:
     """Parse and convert every non-blank record of column ``text``.
 
@@ -174,7 +161,6 @@ def judge_records(records: DataFrame, text: str, keep: list[str], paths: list[st
     fields = schema.fields
     if len(paths) != len(fields):
         raise ValueError(f"expected {len(fields)} JSON paths, got {len(paths)}")
-    records = spread_for_cpu(records)
     raw = [f"_raw{i}" for i in range(len(fields))]
     num = [f"_num{i}" for i in range(len(fields))]
     val = [f"_val{i}" for i in range(len(fields))]

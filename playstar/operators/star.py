@@ -13,7 +13,8 @@ ones that look surprising:
 * ``time`` has one row per distinct event millisecond over *all* events.
 
 Each build is one declarative plan; Catalyst prunes the scans to the columns
-used and pushes the not-null filters into the Parquet reader.
+used and pushes the not-null filters into the Parquet reader. Widths are checked
+where rows are stored.
 """
 
 from __future__ import annotations
@@ -22,8 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import calendar_parts
-from playstar.functions.conform import enforce_widths
-from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, column_names
+from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, column_names
 
 
 def matched_plays(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:
@@ -90,13 +90,12 @@ def build_songplays(
 ) -> DataFrame:
     """The songplays fact, one row per matching (event, catalog row) pair; see ``assign_ids`` for the ids."""
     plays = matched_plays(staging_events, staging_songs).select(*column_names(SONGPLAYS)[1:])
-    with_ids = assign_ids(plays, start_id, dense=dense_ids).select(*column_names(SONGPLAYS))
-    return enforce_widths(with_ids, SONGPLAYS, "songplays")
+    return assign_ids(plays, start_id, dense=dense_ids).select(*column_names(SONGPLAYS))
 
 
 def build_users(staging_events: DataFrame) -> DataFrame:
     """Distinct (id, names, gender, level) over every event that has a user."""
-    users = (
+    return (
         staging_events.where(F.col("userId").isNotNull())
         .select(
             F.col("userId").alias("user_id"),
@@ -107,18 +106,16 @@ def build_users(staging_events: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    return enforce_widths(users, USERS, "users")
 
 
 def build_songs(staging_songs: DataFrame) -> DataFrame:
-    """Every catalog row projected to the songs columns; ids must fit 30 bytes."""
-    return enforce_widths(staging_songs.select(*column_names(SONGS)), SONGS, "songs")
+    """Every catalog row projected to the songs columns."""
+    return staging_songs.select(*column_names(SONGS))
 
 
 def build_artists(staging_songs: DataFrame) -> DataFrame:
     """Distinct artist id, name, location and coordinates over the catalog."""
-    artists = staging_songs.select(*column_names(ARTISTS)).distinct()
-    return enforce_widths(artists, ARTISTS, "artists")
+    return staging_songs.select(*column_names(ARTISTS)).distinct()
 
 
 def build_time(staging_events: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def write_report_files(spark: SparkSession, data_dir: str, folder: str | None =
     names = []
     # A single build's time dimension has one row per millisecond, so calendar
     # parts come from the fact directly.
-    for name, report in reports.report_suite(materialized_star(spark, data_dir, with_time=False), join_time=False):
+    for name, report in reports.report_suite(materialized_star(spark, data_dir), join_time=False):
         report.write.mode("overwrite").parquet(f"{folder}/{name}")
         names.append(name)
     counts = [
@@ -88,8 +88,12 @@ def user_dimension_upsert(
 
 
 def sample_events(spark: SparkSession, data_dir: str, seed: int = 1, fraction: float = 0.01) -> DataFrame:
-    """A repeatable Bernoulli sample: each event row kept independently with probability ``fraction``."""
-    return listen_events(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each event row independently with probability ``fraction``.
+
+    A row's place in its file decides, so the sample doesn't depend on how the files are split.
+    """
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return listen_events(spark, data_dir).where(F.pmod(draw, F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
 # Reference SQL (DuckDB dialect): rows per event-day partition.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstar.operators import reports, star
 from playstar.plans.warehouse import Warehouse
-from playstar.session import fresh_dir
+from playstar.session import fresh_dir, stored
 from playstar.sources.tables import catalog_songs, listen_events
 
 
@@ -19,29 +19,38 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return star.build_star(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
 
 
+def _appended(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` to a table of a new warehouse and read the table."""
+    wh = Warehouse(spark, fresh_dir(spark, "warehouse"))
+    wh.create_tables([table])
+    wh.append(table, rows)
+    return wh.read(table)
+
+
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songplays fact built from the landed event log and catalog."""
-    return star.build_songplays(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+    """The stored songplays fact, built from the landed event log and catalog."""
+    plays = star.build_songplays(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+    return _appended(spark, "songplays", plays)
 
 
 def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users dimension built from the landed event log."""
-    return star.build_users(listen_events(spark, data_dir))
+    """The stored users dimension, built from the landed event log."""
+    return _appended(spark, "users", star.build_users(listen_events(spark, data_dir)))
 
 
 def build_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The songs dimension built from the landed catalog."""
-    return star.build_songs(catalog_songs(spark, data_dir))
+    """The stored songs dimension, built from the landed catalog."""
+    return _appended(spark, "songs", star.build_songs(catalog_songs(spark, data_dir)))
 
 
 def build_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists dimension built from the landed catalog."""
-    return star.build_artists(catalog_songs(spark, data_dir))
+    """The stored artists dimension, built from the landed catalog."""
+    return _appended(spark, "artists", star.build_artists(catalog_songs(spark, data_dir)))
 
 
 def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension built from the landed event log."""
-    return star.build_time(listen_events(spark, data_dir))
+    """The stored time dimension, built from the landed event log."""
+    return _appended(spark, "time", star.build_time(listen_events(spark, data_dir)))
 
 
 def free_and_paid_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +83,7 @@ def _plays_by(part: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         # A single build has one time row per event millisecond, so the
         # calendar part is derived from the fact without joining `time`.
-        return reports.plays_by_calendar_part(build_songplays(spark, data_dir), part)
+        return reports.plays_by_calendar_part(_star(spark, data_dir)["songplays"], part)
 
     job.__name__ = f"plays_by_{part}"
     job.__doc__ = f"Plays per {part} of the play time, ascending."
@@ -101,27 +110,29 @@ def popular_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.popular_songs(s["songplays"], s["songs"])
 
 
-def materialized_star(spark: SparkSession, data_dir: str, with_time: bool = True) -> dict[str, DataFrame]:
-    """Build the star tables once into a new warehouse folder and read them back.
+def materialized_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The fact and its dimensions as the reports read them, stored once.
 
-    Several reports read the same tables; storing them once means the event
-    log is scanned and matched to the catalog once, not once per report.
-    ``with_time=False`` skips the time dimension, for report runs that take
-    calendar parts from the fact and never read it.
+    Several reports read the same tables; storing them means the event log is
+    scanned and matched to the catalog once, not once per report. Columns that no
+    report reads are left out, as is the time dimension: a single build has one
+    time row per event millisecond, so calendar parts come from the fact.
     """
-    wh = Warehouse(spark, fresh_dir(spark, "star"))
     tables = _star(spark, data_dir)
-    if not with_time:
-        tables.pop("time")
-    for table, rows in tables.items():
-        wh.append(table, rows)
-    return {table: wh.read(table) for table in tables}
+    read = {
+        "songplays": tables["songplays"].select("start_time", "user_id", "song_id", "artist_id"),
+        "users": tables["users"],
+        "songs": tables["songs"].select("song_id", "title"),
+        "artists": tables["artists"].select("artist_id", "artist_name"),
+    }
+    return {table: stored(rows, table) for table, rows in read.items()}
 
 
 def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report suite over a freshly built star, first 35 rows of each report.
+    """The report suite over a freshly built star: kept rows of each report, at most 35."""
+    return reports.run_reports(materialized_star(spark, data_dir), join_time=False)
 
-    The time dimension of a single build has one row per event millisecond,
-    so calendar parts are taken from the fact directly.
-    """
-    return reports.run_reports(materialized_star(spark, data_dir, with_time=False), join_time=False)
+
+def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 35 rows of each report, under its title."""
+    return reports.report_rows(materialized_star(spark, data_dir), join_time=False)

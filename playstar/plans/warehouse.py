@@ -12,6 +12,8 @@ append the five star tables from everything staged, then run the report suite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -64,17 +66,30 @@ class Warehouse:
     def schema(table: str) -> StructType:
         return TABLES.get(table) or SIDE_TABLES[table]
 
-    def _write_empty(self, table: str) -> None:
-        self.spark.createDataFrame([], self.schema(table)).write.mode("overwrite").parquet(self.path(table))
+    def _write_empty(self, table: str, mode: str) -> None:
+        self.spark.createDataFrame([], self.schema(table)).write.mode(mode).parquet(self.path(table))
+
+    def create_tables(self, tables=None, exist_ok: bool = False) -> None:
+        """Create the given tables empty, by default all seven.
 
-    def create_tables(self, tables=None) -> None:
-        """Create (or replace with empty) the given tables, by default all seven."""
+        A table that exists keeps its rows; that is an error unless ``exist_ok``.
+        """
         for table in tables or TABLES:
-            self._write_empty(table)
+            self._write_empty(table, "ignore" if exist_ok else "error")
 
     def reset(self) -> None:
-        """Drop and recreate the seven tables, leaving them empty."""
-        self.create_tables()
+        """Replace the seven tables, whatever they hold, with empty ones."""
+        for table in TABLES:
+            self._write_empty(table, "overwrite")
+
+    def publish(self, database: str) -> None:
+        """Name the seven tables in ``database`` (made if missing), so that SQL finds them as ``database.songplays``.
+
+        The tables stay where they are and show what is appended later. A name that is taken is an error.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for table in TABLES:
+            self.spark.catalog.createTable(f"`{database}`.`{table}`", self.path(table), "parquet", self.schema(table))
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
@@ -91,6 +106,10 @@ class Warehouse:
         top = self.read("songplays").agg(F.max("songplay_id")).first()[0]
         return 0 if top is None else int(top) + 1
 
+    def run_reports(self) -> DataFrame:
+        """Run the report suite; each run's rows are kept in a folder of its own under ``report_rows``."""
+        return reports.run_reports(self.star(), folder=f"{self.root}/report_rows/run={uuid.uuid4()}")
+
     def row_counts(self, tables=None) -> DataFrame:
         """One row per table with its current ``row_count``, in one job."""
         parts = [
@@ -133,6 +152,5 @@ def run_etl(
     wh.append("staging_songs", song_catalog.load_strict(song_files, song_prefix))
     build_star_tables(wh, dense_ids)
     if report:
-        # The suite's summary is thirteen small rows.
-        reports.run_reports(wh.star(), join_time=True).collect()
+        wh.run_reports()
     return wh.row_counts()

@@ -75,6 +75,21 @@ def test_report_suite_cut(warehouse):
     assert [r[2] for r in got] == [min(2, len(v)) for v in EXPECTED_REPORTS.values()]
 
 
+def test_report_rows_are_kept_in_order(warehouse):
+    kept = warehouse.spark.read.parquet(f"{warehouse.root}/report_rows")
+    got = rows(kept.select("report_no", "row_no", "cells").orderBy("report_no", "row_no"))
+    assert got == [
+        (no, i, [str(v) for v in row])
+        for no, report in enumerate(EXPECTED_REPORTS.values(), start=1)
+        for i, row in enumerate(report, start=1)
+    ]
+
+
+def test_tables_are_found_by_name(warehouse):
+    warehouse.publish("hand_fixture")
+    assert warehouse.spark.sql("SELECT count(*) FROM hand_fixture.songplays").first()[0] == 7
+
+
 def test_second_run_appends_everything(spark):
     wh = Warehouse(spark, fresh_dir(spark, "rerun"))
     wh.create_tables()

@@ -5,8 +5,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playstar.operators import star
+from playstar.plans.load_jobs import quarantine_event_log
+from playstar.plans.warehouse import Warehouse
 from playstar.sources import event_log, prefix_scan, song_catalog
-from playstar.sources.incremental import DELIVERY_DAY, IncrementalLogLoader, with_day
+from playstar.sources.incremental import IncrementalLogLoader
 from playstar.session import fresh_dir
 from tests import fixtures as fx
 
@@ -112,7 +114,10 @@ def test_song_files_rules(spark):
     assert song_catalog.bad_rows(judged).count() == 3
     # A 31-byte id fits staging but not the songs dimension.
     with pytest.raises(PySparkException, match="song_id exceeds 30 bytes"):
-        star.build_songs(song_catalog.good_rows(judged)).collect()
+        wh = Warehouse(spark, fresh_dir(spark, "widths"))
+        wh.create_tables(["songs"])
+        wh.append("songs", star.build_songs(song_catalog.good_rows(judged)))
+    assert wh.read("songs").count() == 0
 
 
 def test_scan_log_prefix_counts_lines(spark):
@@ -141,23 +146,20 @@ def test_incremental_load_resumes_without_repeats(spark):
     files["log_data/2020/01/2020-01-10-c000.json"] = [good_event(ts=1)]
     lines = fx.log_files_df(spark, files)
     root = fresh_dir(spark, "incremental")
-    loader = IncrementalLogLoader(spark, root, fx.PATHS, days_per_batch=3)
+    loader = IncrementalLogLoader(spark, root, fx.PATHS, files_per_batch=5)
     first = loader.run(lines, max_batches=1).count()
     assert 0 < first < len(files)
-    # A stopped attempt left rows for a day it never recorded; the next run replaces them.
-    pending = with_day(loader.pending_files(lines)).first()
-    leftover = event_log.good_rows(event_log.judge_lines(lines.where(F.col("file_path") == pending["file_path"]), fx.PATHS))
-    leftover.withColumn(DELIVERY_DAY, F.lit(pending[DELIVERY_DAY])).write.mode("append").partitionBy(DELIVERY_DAY).parquet(
-        loader.staging_path
-    )
+    # A stopped attempt left rows of files that it never recorded; they don't count.
+    leftover = event_log.judge_lines(lines.join(loader.pending_files(lines), "file_path"), fx.PATHS)
+    leftover.write.parquet(f"{loader.lines_path}/batch=stopped")
     ledger = {r[0]: (r[1], r[2]) for r in loader.run(lines).collect()}
     ledger_again = {r[0]: (r[1], r[2]) for r in loader.run(lines).collect()}
     assert ledger == ledger_again and len(ledger) == len(files)
     assert all(v == (1, 1) for k, v in ledger.items() if not k.endswith(("09-c000.json", "10-c000.json")))
     assert loader.staging_events().count() == 18
     assert loader.quarantine().count() == 16
-    # A file that arrives later for an already loaded day is added without repeating the day's rows.
-    late = fx.log_files_df(spark, {**files, "log_data/2020/01/2020-01-03-c009.json": [good_event(ts=7)]})
+    # A file that arrives alone for an already loaded day is added to the day's rows.
+    late = fx.log_files_df(spark, {"log_data/2020/01/2020-01-03-c009.json": [good_event(ts=7)]})
     ledger = {r[0]: (r[1], r[2]) for r in loader.run(late).collect()}
     assert ledger["log_data/2020/01/2020-01-03-c009.json"] == (1, 0)
     assert loader.staging_events().count() == 19
@@ -169,5 +171,20 @@ def test_strict_checks_survive_column_pruning(spark):
     lines = fx.log_lines_df(spark, [good_event(), good_event(userId=1.5)])
     with pytest.raises(PySparkException, match="userId"):
         event_log.load_strict(lines, fx.PATHS, prefix="log_data/").count()
-    with pytest.raises(PySparkException, match="song_id exceeds 30 bytes"):
-        star.build_songs(spark.createDataFrame([("S" * 31, None, None, None, None, None, None, None, None, None)], "song_id string, num_songs int, title string, artist_name string, artist_latitude float, year int, duration float, artist_id string, artist_longitude float, artist_location string")).count()
+
+
+def test_quarantine_keeps_what_earlier_loads_set_aside(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "quarantine"))
+    wh.create_tables(["staging_events"])
+    for _ in range(2):
+        quarantine_event_log(wh, fx.log_lines_df(spark, [good_event(), "{"]), fx.PATHS, "log_data/")
+    assert wh.read("staging_events").count() == wh.read("staging_events_quarantine").count() == 2
+
+
+def test_creating_a_table_that_exists_fails_and_keeps_its_rows(spark):
+    wh = Warehouse(spark, fresh_dir(spark, "existing"))
+    wh.create_tables(["songs"])
+    wh.append("songs", spark.createDataFrame([("S1", "A1", "Title", 2000, 1.0)], wh.schema("songs")))
+    with pytest.raises(PySparkException):
+        wh.create_tables()
+    assert wh.read("songs").count() == 1
