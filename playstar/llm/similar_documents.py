@@ -21,9 +21,11 @@ other: all are compared with one hub, the document with the smallest share of
 rare shingles. Documents that are then still in different groups meet through
 what sets them apart from their hub: of two linked documents of which one doesn't
 link to the hub, the other must share more than half of its own differences. So
-only documents with an edit in common are compared. Far from the hub, where this
-tells little, a shared key decides, and only where the distances to the hub allow a
-link (the Jaccard distance obeys the triangle inequality).
+only documents with an edit in common are compared, and their differences from the
+hub alone tell whether they link. Far from the hub, where this tells little, shared
+keys decide: linked documents share many, so the texts are only read again where
+enough are shared and where the distances to the hub allow a link (the Jaccard
+distance obeys the triangle inequality).
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ FREQUENT = 32
 COUNTED_TOGETHER = 4_000_000
 #: Sets at most so far from their hub are compared by their differences from it.
 NEAR = 0.5
+#: The keys of a set hold all its rare shingles.
+ALL_RARE = (1 << 63) - 1
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -70,7 +74,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.withColumn("text_id", F.xxhash64("text"))
     table = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
     indexed = stored(
-        docs.mapInArrow(_indexer(table, words, percent), "doc_id long, text_id long, n int, node long, keys array<long>"),
+        docs.mapInArrow(_indexer(table, words, percent), "doc_id long, text_id long, n int, node long, last long, keys array<long>"),
         "shingle-index",
     )
     links = _links(docs, indexed, words, percent)
@@ -178,17 +182,24 @@ def prefix_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.
     return np.concatenate(keys)
 
 
+def _last_key(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> int:
+    """Where the keys of a set end in the order of rare shingles: they hold every one up to there."""
+    rare, missing = shingles[~frequent], len(shingles) - -(-percent * len(shingles) // 100)
+    return int(rare[missing] >> np.uint64(1)) if len(rare) > missing else ALL_RARE
+
+
 def _indexer(table, words: int, percent: int):
-    """Arrow function: per row its set size, its node and its prefix keys."""
+    """Arrow function: per row its set size, its node, its prefix keys and where they end."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = table.value
         for batch in batches:
-            n, node, keys = [], [], []
+            n, node, last, keys = [], [], [], []
             for shingles in _sets(batch.column("text"), words):
                 frequent = _is_frequent(common, shingles)
                 n.append(len(shingles))
                 node.append(_node(shingles, frequent))
+                last.append(_last_key(shingles, frequent, percent))
                 # A set of one shingle has no partner but its own copies.
                 keys.append(prefix_keys(shingles, frequent, percent).view(np.int64) if len(shingles) > 1 else [])
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
@@ -199,9 +210,10 @@ def _indexer(table, words: int, percent: int):
                     batch.column("text_id"),
                     pa.array(n, pa.int32()),
                     pa.array(np.array(node, np.uint64).view(np.int64)),
+                    pa.array(last, pa.int64()),
                     pa.ListArray.from_arrays(ends, flat),
                 ],
-                ["doc_id", "text_id", "n", "node", "keys"],
+                ["doc_id", "text_id", "n", "node", "last", "keys"],
             )
 
     return index
@@ -221,7 +233,7 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int) -> Dat
     entry = sets.select(F.explode("keys").alias("key"), "node").repartition("key")
     hubs = entry.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub <> last")
     shared = stored(entry.join(hubs.select("key", "hub"), "key"), "shared-keys")
-    sizes = indexed.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("n").alias("n"))
+    sizes = indexed.join(shared.select("node").distinct(), "node", "left_semi").select("node", "n", "last").distinct()
     sizes = stored(sizes, "set-sizes")
     compare = lambda pairs: _compared(pairs, sizes, lambda nodes: _texts_of(docs, indexed, nodes), words, percent)
     stars = shared.where("node <> hub").select("hub", "node").distinct()
@@ -231,48 +243,69 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int) -> Dat
     # What is left: sets that share a hub or a key and are in different groups after all hubs were tried.
     placed = stars.withColumnsRenamed({"one": "hub", "two": "node"}).join(groups, "node", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed-sets")
-    rest = _sharing_edits(placed).union(_sharing_keys(shared, placed, groups, percent)).distinct()
-    more = compare(rest).where("linked")
-    return stars.where("linked").select("one", "two").union(more.select("one", "two"))
+    far = compare(_sharing_keys(shared, placed, groups, sizes, percent)).where("linked")
+    return stars.where("linked").select("one", "two").union(_sharing_edits(placed, percent)).union(far.select("one", "two"))
 
 
-def _sharing_edits(placed: DataFrame) -> DataFrame:
-    """Pairs of sets near one hub that may link, by the differences from it that they share: ``one, two``."""
+def _sharing_edits(placed: DataFrame, percent: int) -> DataFrame:
+    """Links between sets near one hub, found and verified by the differences from it that they share: ``one, two``."""
     edits = placed.where(F.col("distance") <= NEAR).select(
         "hub", "node", "component", "linked", "front", F.posexplode("gap").alias("place", "edit")
     )
     edits = edits.withColumn("front", F.col("place") < F.col("front")).where("front or not linked")
     one, two = edits.where("not linked").alias("one"), edits.where("front").alias("two")
-    return (
+    pairs = (
         one.join(two, (F.col("one.hub") == F.col("two.hub")) & (F.col("one.edit") == F.col("two.edit")))
         .where(F.col("one.component") != F.col("two.component"))
         .where(F.col("two.linked") | (F.col("one.front") & (F.col("one.node") < F.col("two.node"))))
-        .select(F.col("one.node").alias("one"), F.col("two.node").alias("two"))
+        .select("one.hub", F.col("one.node").alias("one"), F.col("two.node").alias("two"))
         .distinct()
     )
+    # What two sets don't share is what only one of them has as a difference from the hub.
+    apart = F.expr("size(gap1) + size(gap2) - 2 * size(array_intersect(gap1, gap2))")
+    return (
+        pairs.join(placed.select("hub", F.col("node").alias("one"), F.col("n").alias("n1"), F.col("gap").alias("gap1")), ["hub", "one"])
+        .join(placed.select("hub", F.col("node").alias("two"), F.col("n").alias("n2"), F.col("gap").alias("gap2")), ["hub", "two"])
+        .where(apart * (100 + percent) <= (F.col("n1") + F.col("n2")) * (100 - percent))
+        .select("one", "two")
+    )
+
 
+def _sharing_keys(shared: DataFrame, placed: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share enough keys to link, one of them far from its hub or of another size: ``one, two``.
 
-def _sharing_keys(shared: DataFrame, placed: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share a key, one of them far from its hub or of another size: ``one, two``."""
+    Of two sets, take the one whose keys end first. The other has its shingles up
+    to there among its own keys, if it has them at all, and may lack only
+    a few. A pair that shares a key of which one is the hub, or both are near the
+    hub, may be counted short here; it is compared elsewhere.
+    """
     held = (
         shared.where("node <> hub")
         .join(placed.select("hub", "node", "distance"), ["hub", "node"], "left")
         .join(groups, "node", "left")
-        .select("key", "node", "distance", F.coalesce("component", "node").alias("component"))
+        .join(sizes, "node")
+        .select("key", "node", "n", "last", "distance", F.coalesce("component", "node").alias("component"))
         .withColumn("far", F.coalesce(F.col("distance") > NEAR, F.lit(True)))
     )
     reach = 1 - percent / 100 + 1e-6
     # A set so near its hub has no link to one that is far from it.
     held = stored(held.where(F.coalesce(F.col("distance") > NEAR - reach, F.lit(True)) | F.col("far")), "far-keys")
     one, two = held.where("far").alias("one"), held.alias("two")
+    n1, n2, last1, last2 = (F.col(c) for c in ("one.n", "two.n", "one.last", "two.last"))
+    in_both = F.ceil((n1 + n2) * percent / (100 + percent) - 1e-6)
+    needed = in_both + 1 - F.ceil(F.when(last1 <= last2, n1).otherwise(n2) * percent / 100 - 1e-6)
+    needed = F.when(F.least(last1, last2) < ALL_RARE, needed).otherwise(1)
     return (
         one.join(two, F.col("one.key") == F.col("two.key"))
         .where(F.col("one.component") != F.col("two.component"))
         .where(~F.col("two.far") | (F.col("one.node") < F.col("two.node")))
         # Sets of too different sizes for their hub were not measured against it.
         .where(F.coalesce(F.abs(F.col("one.distance") - F.col("two.distance")) <= reach, F.lit(True)))
-        .select(F.col("one.node").alias("one"), F.col("two.node").alias("two"))
-        .distinct()
+        .where(F.least(n1, n2) * 100 >= F.greatest(n1, n2) * percent)
+        .groupBy(F.least("one.node", "two.node").alias("one"), F.greatest("one.node", "two.node").alias("two"))
+        .agg(F.count(F.lit(1)).alias("keys"), F.min(needed).alias("needed"))
+        .where("keys >= needed")
+        .select("one", "two")
     )
 
 
@@ -285,9 +318,9 @@ def _texts_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame) -> DataFram
 
 
 def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent: int) -> DataFrame:
-    """Jaccard distance of each pair of nodes and whether it links: ``one, two, distance, linked, gap, front``.
+    """Jaccard distance of each pair of nodes and whether it links: ``one, two, n, distance, linked, gap, front``.
 
-    ``gap`` lists what only one of the two has, that of ``two`` first, for
+    ``n`` is the size of ``two``. ``gap`` lists what only one of the two has, that of ``two`` first, for
     pairs up to ``NEAR``. A set that links to ``two``, but not to ``one``, shares one of
     the first ``front`` of them. Pairs whose sizes alone rule out a link are left out.
     """
@@ -295,11 +328,12 @@ def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distance, linked, gaps, front = [], [], [], []
+            n, distance, linked, gaps, front = [], [], [], [], []
             for a, b in zip(_sets(batch.column("a"), words), _sets(batch.column("b"), words)):
                 shared = np.isin(b, a, assume_unique=True)
                 both = int(shared.sum())
                 union = len(a) + len(b) - both
+                n.append(len(b))
                 distance.append(1 - both / union)
                 linked.append(100 * both >= percent * union)
                 gap = np.zeros(0, np.uint64)
@@ -310,10 +344,10 @@ def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent:
                 front.append(len(gap) - max(must_share, 1) + 1)
             yield pa.record_batch(
                 [
-                    batch.column("one"), batch.column("two"), pa.array(distance, pa.float64()), pa.array(linked, pa.bool_()),
-                    pa.array(gaps, pa.list_(pa.int64())), pa.array(front, pa.int32()),
+                    batch.column("one"), batch.column("two"), pa.array(n, pa.int32()), pa.array(distance, pa.float64()),
+                    pa.array(linked, pa.bool_()), pa.array(gaps, pa.list_(pa.int64())), pa.array(front, pa.int32()),
                 ],
-                ["one", "two", "distance", "linked", "gap", "front"],
+                ["one", "two", "n", "distance", "linked", "gap", "front"],
             )
 
     pairs = stored(
@@ -329,5 +363,5 @@ def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent:
         pairs.join(texts.select(F.col("node").alias("one"), F.col("text").alias("a")), "one")
         .join(texts.select(F.col("node").alias("two"), F.col("text").alias("b")), "two")
         .select("one", "two", "a", "b")
-        .mapInArrow(compare, "one long, two long, distance double, linked boolean, gap array<long>, front int")
+        .mapInArrow(compare, "one long, two long, n int, distance double, linked boolean, gap array<long>, front int")
     )
