@@ -5,7 +5,7 @@ Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``) with
 inside 5%; small groups are kept as exact lists of 26-bit hash coupons, so their
 counts are exact or nearly so. Quantiles use the
 Greenwald-Khanna summary behind ``percentile_approx`` with a rank error of
-1/10,000. Both are mergeable sketches, so partial aggregates combine map-side
+1/10,000. Heavy hitters use a frequent-items sketch. All are mergeable sketches, so partial aggregates combine map-side
 and no group is ever gathered in one place.
 """
 
@@ -19,6 +19,7 @@ from playstar.operators.popularity import logged_plays
 
 HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
+TRACKED_PAIRS = 24_576
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -61,17 +62,19 @@ def approx_length_quantiles(events: DataFrame, quantiles=QUANTILES, accuracy: in
 
 
 def approx_top_songs(events: DataFrame, report_share: float = 0.0015) -> DataFrame:
-    """(song, artist) pairs holding at least ``report_share`` of all play events.
+    """(song, artist) pairs holding at least about ``report_share`` of all play events.
 
-    Counts come from one hash aggregation with map-side combining: each task
-    keeps one counter per pair it has seen and spills when memory runs short,
-    so memory per task stays bounded and the counts are exact. Reporting at
-    0.15% places every pair at or above 0.2% in the result and keeps every
-    pair under 0.1% out.
+    One pass over the plays feeds a frequent-items sketch with room for
+    ``TRACKED_PAIRS`` pairs, whatever the number of songs. Its counts are off by at most
+    about 0.01% of all plays. Reporting at 0.15% so places every pair at or
+    above 0.2% in the result and keeps every pair under 0.1% out.
     """
-    plays = logged_plays(events)
-    counts = plays.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("plays"))
-    total = plays.agg(F.count(F.lit(1))).first()[0]
-    return counts.where(F.col("plays") >= F.lit(report_share * total)).select(
-        "song", "artist", F.col("plays").cast("double").alias("plays_est")
+    most = int(1 / report_share) * 2  # more pairs than can have that share
+    found = logged_plays(events).agg(
+        F.expr(f"approx_top_k(to_json(struct(song, artist)), {most}, {TRACKED_PAIRS})").alias("top"),
+        F.count(F.lit(1)).alias("total"),
     )
+    pairs = found.select("total", F.inline("top")).where(F.col("count") >= F.col("total") * report_share)
+    return pairs.select(
+        F.from_json("item", "song string, artist string").alias("pair"), F.col("count").cast("double").alias("plays_est")
+    ).select("pair.song", "pair.artist", "plays_est")

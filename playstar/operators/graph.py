@@ -111,7 +111,7 @@ def artist_colisten_rank(
             return ranks.select("artist", "rank")
 
 
-def listener_communities(events: DataFrame, max_rounds: int = 20) -> DataFrame:
+def listener_communities(events: DataFrame, least_gain: float = 1e-5) -> DataFrame:
     """Communities of users by modularity label propagation on the user-artist graph.
 
     Edge weights are play counts. Each round first relabels artists, then users
@@ -123,8 +123,9 @@ def listener_communities(events: DataFrame, max_rounds: int = 20) -> DataFrame:
     where D(L) is the total degree of the other side's nodes labelled L and m
     the total edge weight. The second term is the expected weight under a
     degree-preserving null model, so unlike plain label propagation one large
-    label does not absorb everyone. Ties go to the smallest label; rounds stop
-    when no user changes label. Labels are user ids.
+    label does not absorb everyone. Ties go to the smallest label. No round lowers
+    the modularity; they end when one raises it by no more than ``least_gain``.
+    Labels are user ids.
     """
     plays = events.where((F.col("page") == PLAY_PAGE) & F.col("userId").isNotNull() & F.col("artist").isNotNull())
     edges = _materialize(
@@ -146,20 +147,16 @@ def listener_communities(events: DataFrame, max_rounds: int = 20) -> DataFrame:
             .join(node_deg, node)
             .withColumn("score", F.col("w_l") - F.col("d") * F.col("label_d") / F.lit(total))
         )
-        return votes.groupBy(node).agg(F.min_by("label", best).alias("label"), F.first("d").alias("d"))
+        return votes.groupBy(node).agg(F.min_by("label", best).alias("label"), F.first("d").alias("d"), F.max("score").alias("score"))
 
-    for _ in range(max_rounds):
+    before = float("-inf")
+    while True:
         artist_labels = relabel("artist", artist_deg, labels.select(F.col("user_id"), "label", "d"), "user_id")
-        updated = _materialize(relabel("user_id", user_deg, artist_labels, "artist"))
-        changed = (
-            updated.join(labels.select("user_id", F.col("label").alias("old")), "user_id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
+        labels = _materialize(relabel("user_id", user_deg, artist_labels, "artist"))
+        modularity = (labels.agg(F.sum("score")).first()[0] or 0.0) / total
+        if modularity <= before + least_gain:
             break
+        before = modularity
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("community_users"))
     return labels.join(sizes, "label").select("user_id", F.col("label").alias("community"), "community_users")
 
