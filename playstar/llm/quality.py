@@ -22,11 +22,14 @@ from playstar.session import stored
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
-#: Least standard deviation of each transformed statistic; a group may have no spread at all in some of them.
-LEAST_SPREAD = (0.5, 0.1, 0.05, 0.1, 0.1)
+#: Spread of each transformed statistic by which the first step tells what lies close to the median.
+FIRST_SPREAD = (0.5, 0.1, 0.05, 0.1, 0.1)
+#: Least standard deviation of each. Most groups have no symbols and repetitions at all in their closest documents;
+#: one symbol or one repeated line of three words in a text of 150 words is still no reason to reject it.
+LEAST_SPREAD = (0.01, 0.01, 0.02, 0.05, 0.075)
 SIZE = len(LEAST_SPREAD)
-#: Squared distance beyond which a document is rejected: one in 10^9 normal vectors of five statistics lies there.
-FARTHEST = 50.0
+#: Squared distance beyond which a document is rejected: one in 1,000 normal vectors of five statistics lies there.
+FARTHEST = 20.5
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -157,7 +160,7 @@ def _minimum_determinant(rows: DataFrame, least_group: int, share: float = 0.75)
     middle = rows.groupBy("pool").agg(*(F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"m{i}") for i in range(SIZE)))
     middle = middle.toPandas()
     names, centres = middle["pool"].tolist(), middle.drop(columns="pool").to_numpy(float).reshape(-1, SIZE)
-    inverses = np.tile(np.diag(1 / np.square(LEAST_SPREAD)), (len(names), 1, 1))
+    inverses = np.tile(np.diag(1 / np.square(FIRST_SPREAD)), (len(names), 1, 1))
     log_dets = np.full(len(names), np.inf)
     pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
     sums = [F.col(f"_x{i}") for i in range(SIZE)] + [F.col(f"_x{i}") * F.col(f"_x{j}") for i, j in pairs]

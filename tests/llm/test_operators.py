@@ -109,6 +109,21 @@ def test_quality_statistics_by_hand_and_junk_among_many(spark):
     assert not rows[len(texts) - 1].kept and sum(r.kept for r in rows.values()) == 400
 
 
+def test_repetitive_texts_are_outliers_and_a_repeated_phrase_is_not(spark):
+    # Made-up texts: 400 without repetition, then some that say 20 to 45% of their words twice, then one short repeated line each.
+    rng = random.Random(4)
+    texts = [words(rng, rng.randrange(80, 300)) for _ in range(400)]
+    for percent in range(20, 46, 5):
+        for size in (100, 200):
+            part = words(rng, size * percent // 200)
+            texts.append(f"{part} {words(rng, size - 2 * (size * percent // 200))} {part}")
+    texts += [f"one two three\n{words(rng, size)}\none two three" for size in (150, 200, 250)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS + ", lang string, source string")
+    rows = judge_quality(text_statistics(docs)).orderBy("doc_id").collect()
+    assert not any(r.base_failed for r in rows)
+    assert [r.doc_id for r in rows if not r.kept] == list(range(400, 412))
+
+
 def test_url_rules_and_an_exact_cascade(spark):
     urls = ["http://A.example.NET/en/x?q", "http://example.net/de/", "http://net", "x", None, "https://b.org/fr/#a", "ftp://xnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
