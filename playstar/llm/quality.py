@@ -3,8 +3,9 @@
 What is normal differs by language and source. So each language and source has its
 own centre and covariance of the statistics, estimated by the minimum covariance
 determinant: only the three quarters of its documents that lie closest together
-count, which keeps junk from making itself look normal. Documents far from the
-centre in this metric (the Mahalanobis distance) are rejected.
+count, which keeps junk from making itself look normal. The fewer documents there
+are, the more the covariance leans on that of the whole language. Documents far from
+the centre in this metric (the Mahalanobis distance) are rejected.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ LEAST_SPREAD = (0.01, 0.01, 0.02, 0.05, 0.075)
 SIZE = len(LEAST_SPREAD)
 #: Squared distance beyond which a document is rejected: one in 1,000 normal vectors of five statistics lies there.
 FARTHEST = 20.5
+#: A group's covariance counts by its rows, that of its language as much as so many rows.
+PRIOR_ROWS = 30
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -102,18 +105,15 @@ def _within(owner: np.ndarray, value: np.ndarray) -> np.ndarray:
     return value ^ (owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def judge_quality(
-    measured: DataFrame, least_words: int = 50, most_repeated: int = 50, farthest: float = FARTHEST, least_group: int = 200
-) -> DataFrame:
+def judge_quality(measured: DataFrame, least_words: int = 50, most_repeated: int = 50, farthest: float = FARTHEST) -> DataFrame:
     """``measured`` with ``base_failed, distance, kept``; it comes from ``text_statistics`` and has ``lang`` and ``source``.
 
     ``base_failed`` is true for under ``least_words`` words or more than
     ``most_repeated`` percent repeated words. All others are compared with those
     of their language and source: ``distance`` is the squared Mahalanobis
-    distance, and rows beyond ``farthest`` aren't kept. Languages and sources
-    with fewer than ``least_group`` such rows are judged together as one group. NULL
-    is a language or source of its own. Repeated rows count each time. No rows
-    give no rows.
+    distance, and rows beyond ``farthest`` aren't kept. Each language and source
+    has its own estimate, however few its rows. NULL is a language or source of its
+    own. Repeated rows count each time. No rows give no rows.
     """
     n = F.greatest("n_words", F.lit(1))
     vector = [
@@ -129,7 +129,7 @@ def judge_quality(
     rows = stored(
         own.withColumns({"base_failed": failed, "_group": group} | {f"_x{i}": x for i, x in enumerate(vector)}), "quality"
     )
-    estimates = _minimum_determinant(rows.where("not base_failed").select("_group", *(f"_x{i}" for i in range(SIZE))), least_group)
+    estimates = _minimum_determinant(rows.where("not base_failed").select("_group", "lang", *(f"_x{i}" for i in range(SIZE))))
     return (
         rows.join(estimates, "_group", "left")
         .withColumn("distance", F.when(~F.col("base_failed"), _distance()))
@@ -144,8 +144,8 @@ def _distance() -> Column:
     return sum(gap[i] * gap[j] * F.col("inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE))
 
 
-def _minimum_determinant(rows: DataFrame, least_group: int, share: float = 0.75) -> DataFrame:
-    """Centre and inverse covariance of each group: ``_group, centre, inverse``.
+def _minimum_determinant(rows: DataFrame, share: float = 0.75) -> DataFrame:
+    """Centre and inverse covariance of each group: ``_group, centre, inverse``; ``rows`` also has the group's ``lang``.
 
     From the medians on, each step takes the ``share`` of a group's rows that
     lie closest to its last estimate and estimates anew from these alone. An
@@ -154,35 +154,40 @@ def _minimum_determinant(rows: DataFrame, least_group: int, share: float = 0.75)
     moments are summed up by group and distance class (a twentieth of a logarithm
     wide), so no group is sorted or gathered. The driver receives 21 sums a group.
     """
-    sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("n"))
-    pools = stored(sizes.select("_group", F.when(F.col("n") >= least_group, F.col("_group")).otherwise("").alias("pool")), "pools")
-    rows = stored(rows.join(pools, "_group").drop("_group"), "vectors")
-    middle = rows.groupBy("pool").agg(*(F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"m{i}") for i in range(SIZE)))
+    middle = rows.groupBy("_group").agg(
+        F.any_value("lang").alias("lang"),
+        F.count(F.lit(1)).alias("n"),
+        *(F.percentile_approx(f"_x{i}", 0.5, 1000).alias(f"m{i}") for i in range(SIZE)),
+    )
     middle = middle.toPandas()
-    names, centres = middle["pool"].tolist(), middle.drop(columns="pool").to_numpy(float).reshape(-1, SIZE)
+    names, sizes = middle["_group"].tolist(), middle["n"].to_numpy(float)
+    languages = middle.groupby("lang", dropna=False).ngroup().to_numpy()
+    centres = middle[[f"m{i}" for i in range(SIZE)]].to_numpy(float)
     inverses = np.tile(np.diag(1 / np.square(FIRST_SPREAD)), (len(names), 1, 1))
     log_dets = np.full(len(names), np.inf)
     pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
     sums = [F.col(f"_x{i}") for i in range(SIZE)] + [F.col(f"_x{i}") * F.col(f"_x{j}") for i, j in pairs]
     columns = [f"s{k}" for k in range(len(sums))]
-    by_pool = Window.partitionBy("pool")
-    nearer = by_pool.orderBy("near").rowsBetween(Window.unboundedPreceding, -1)
+    by_group = Window.partitionBy("_group")
+    nearer = by_group.orderBy("near").rowsBetween(Window.unboundedPreceding, -1)
     while True:
         estimates = rows.sparkSession.createDataFrame(
             [(n, c.tolist(), v.ravel().tolist()) for n, c, v in zip(names, centres, inverses)],
-            "pool string, centre array<double>, inverse array<double>",
+            "_group string, centre array<double>, inverse array<double>",
         )
+        if not names:
+            return estimates
         moments = (
-            rows.join(estimates, "pool")
+            rows.join(estimates, "_group")
             .withColumn("near", F.floor(20 * F.log(_distance() + 1e-3)))
-            .groupBy("pool", "near")
+            .groupBy("_group", "near")
             .agg(F.count(F.lit(1)).alias("n"), *(F.sum(x).alias(c) for x, c in zip(sums, columns)))
-            .withColumn("taken", F.coalesce(F.sum("n").over(nearer), F.lit(0)) < share * F.sum("n").over(by_pool))
+            .withColumn("taken", F.coalesce(F.sum("n").over(nearer), F.lit(0)) < share * F.sum("n").over(by_group))
             .where("taken")
-            .groupBy("pool")
+            .groupBy("_group")
             .agg(*(F.sum(c).alias(c) for c in ["n", *columns]))
             .toPandas()
-            .set_index("pool")
+            .set_index("_group")
             .reindex(names)
             .to_numpy(float)
         )
@@ -191,9 +196,23 @@ def _minimum_determinant(rows: DataFrame, least_group: int, share: float = 0.75)
         for k, (i, j) in enumerate(pairs):
             covariance[:, i, j] = covariance[:, j, i] = means[:, SIZE + k] - means[:, i] * means[:, j]
         # The closest three quarters of normal rows understate their spread; this makes up for it in five dimensions.
-        covariance = covariance * 1.45 + np.diag(np.square(LEAST_SPREAD))
+        covariance = _leaning(covariance * 1.45, sizes, languages) + np.diag(np.square(LEAST_SPREAD))
         now = np.linalg.slogdet(covariance)[1]
         fell = now < log_dets - 0.01
         if not fell.any():
-            return pools.join(estimates, "pool").select("_group", "centre", "inverse")
+            return estimates
         centres[fell], inverses[fell], log_dets[fell] = means[fell, :SIZE], np.linalg.inv(covariance[fell]), now[fell]
+
+
+def _leaning(covariance: np.ndarray, sizes: np.ndarray, languages: np.ndarray) -> np.ndarray:
+    """Each group's covariance, drawn towards its language's, and that towards the one of all languages.
+
+    A language's covariance is the mean within its groups by their ``sizes``, so what
+    sets its sources apart doesn't widen it.
+    """
+    weighted = covariance * sizes[:, None, None]
+    total = np.zeros((languages.max() + 1, SIZE, SIZE))
+    np.add.at(total, languages, weighted)
+    rows = np.bincount(languages, sizes)[:, None, None]
+    language = (total + PRIOR_ROWS * weighted.sum(axis=0) / sizes.sum()) / (rows + PRIOR_ROWS)
+    return (weighted + PRIOR_ROWS * language[languages]) / (sizes[:, None, None] + PRIOR_ROWS)

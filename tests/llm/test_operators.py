@@ -124,6 +124,17 @@ def test_repetitive_texts_are_outliers_and_a_repeated_phrase_is_not(spark):
     assert [r.doc_id for r in rows if not r.kept] == list(range(400, 412))
 
 
+def test_small_sources_are_judged_by_their_own_documents(spark):
+    # Made-up statistics: two sources of 60 texts, with words of 5 and of 9 letters, and in each one text like those of the other.
+    rng = random.Random(6)
+    kinds = [("a", 5)] * 60 + [("b", 9)] * 60 + [("a", 9), ("b", 5)]
+    rows = [(i, None, s, n, int(n * rng.gauss(size, 0.1)), 0, 0, 0) for i, (s, size) in enumerate(kinds) for n in [rng.randrange(100, 300)]]
+    rows.append((len(rows), "fr", "alone", 200, 1400, 0, 0, 0))
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, source string, " + ", ".join(f"{s} long" for s in STATISTICS))
+    assert sorted(r.doc_id for r in judge_quality(measured).collect() if not r.kept) == [120, 121]
+    assert judge_quality(measured.limit(0)).count() == 0
+
+
 def test_url_rules_and_an_exact_cascade(spark):
     urls = ["http://A.example.NET/en/x?q", "http://example.net/de/", "http://net", "x", None, "https://b.org/fr/#a", "ftp://xnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
