@@ -25,9 +25,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents in no language: those without a text or without a letter."""
-    found = identify_languages(docs, fit_languages(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Reject documents without a letter and those in none of the languages that ``lang`` names in the corpus.
+
+    Where ``lang`` names no language, all documents with a letter stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= 0)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -93,18 +93,20 @@ def fit_languages(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3.0) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``languages`` and ``score`` after its own columns.
+    """``docs`` with ``lang_pred``, ``languages``, ``score`` and ``fit`` after its own columns.
 
     ``languages`` holds the document's languages by falling share of its words,
     ``lang_pred`` the first and ``score`` its share (0 to 1). A further language
     must raise the log-likelihood by ``penalty`` times the log of the number of
-    words. Ties go to the language that sorts first.
+    words. Ties go to the language that sorts first. ``fit`` is the log-likelihood
+    of a letter run under these languages, above that where all runs are equally
+    likely: below 0, the text is in none of the languages learnt.
 
-    NULL texts and texts without a letter are ``und`` with score 0, as is
+    NULL texts and texts without a letter are ``und`` with score and fit 0, as is
     everything if the model has learnt no language. Columns of ``docs`` named
     like the new ones are replaced. No rows give no rows.
     """
-    added = ["lang_pred", "languages", "score"]
+    added = ["lang_pred", "languages", "score", "fit"]
     docs = docs.drop(*added)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -114,20 +116,24 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
             texts = batch.column("text")
             sets: list[list[str]] = []
             score: list[float] = []
+            fit: list[float] = []
             for row, stop, words in stretches(texts, LETTERS):
-                for i, shares in enumerate(_mixtures(words, model, penalty)):
+                for i, (shares, likelihood) in enumerate(zip(*_mixtures(words, model, penalty))):
                     lettered = _has_letter(words.data[words.texts[i] : words.texts[i + 1]])
                     best = sorted(shares, key=lambda k: -shares[k]) if lettered else []
                     sets.append([model.languages[k] for k in best])
                     score.append(min(1.0, float(shares[best[0]])) if best else 0.0)
+                    fit.append(float(likelihood) + GRAM_BITS * float(np.log(2)) if best else 0.0)
             columns = [
                 pa.array([s[0] if s else UNKNOWN for s in sets], pa.string()),
                 pa.array(sets, pa.list_(pa.string())),
                 pa.array(score, pa.float64()),
+                pa.array(fit, pa.float64()),
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
     new = T.StructType().add("lang_pred", "string").add("languages", T.ArrayType(T.StringType())).add("score", "double")
+    new = new.add("fit", "double")
     schema = T.StructType([*docs.schema.fields, *new.fields])
     return docs.mapInArrow(identify, schema)
 
@@ -136,29 +142,34 @@ def _has_letter(data: np.ndarray) -> bool:
     return bool(_ASCII_LETTER[data].any()) or any(c.isalpha() for c in data.tobytes().decode("utf-8", "ignore"))
 
 
-def _mixtures(words: Words, model: LanguageModel, penalty: float) -> list[dict[int, float]]:
-    """Language shares of each text; empty for a text without words."""
+def _mixtures(words: Words, model: LanguageModel, penalty: float) -> tuple[list[dict[int, float]], np.ndarray]:
+    """Language shares of each text, empty for a text without words, and the mean log-likelihood of its letter runs."""
     n = np.diff(words.first)
     out: list[dict[int, float]] = [{} for _ in n]
+    likelihood = np.zeros(len(n))
     filled = np.flatnonzero(n)
     if not len(filled) or not model.languages:
-        return out
+        return out, likelihood
     codes, first = _gram_codes(words)
     # One row a language, one column a word.
     log_p = np.stack([np.add.reduceat(column[codes], first) for column in model.log_p])
     begin, n = words.first[:-1][filled], n[filled]
     # A word's likelihoods count relative to its best language, so no mixture's log-likelihood is above 0.
-    log_p -= log_p.max(axis=0)
+    top = log_p.max(axis=0)
+    log_p -= top
     p = np.exp(log_p)
     alone = np.add.reduceat(log_p, begin, axis=1)
     best = alone.argmax(axis=0)
     single = alone[best, np.arange(len(n))]
+    runs = np.add.reduceat(np.diff(np.append(first, len(codes))), begin)
+    top = np.add.reduceat(top.astype(float), begin)
+    likelihood[filled] = (top + single) / runs
     cost = penalty * np.log(n + 1)
     for i, text in enumerate(filled):
         out[text] = {int(best[i]): 1.0}
     open_ = np.flatnonzero(-single > cost)
     if not len(open_):
-        return out
+        return out, likelihood
     some = np.repeat(begin[open_] - np.cumsum(n[open_]) + n[open_], n[open_]) + np.arange(n[open_].sum())
     shares, fit = _expectation_maximisation(p[:, some], n[open_])
     for j in np.flatnonzero(fit - single[open_] > cost[open_]):
@@ -175,7 +186,8 @@ def _mixtures(words: Words, model: LanguageModel, penalty: float) -> list[dict[i
             if gain[0] - (k - 1) * cost[i] > value:
                 value = gain[0] - (k - 1) * cost[i]
                 out[filled[i]] = dict(zip(map(int, chosen), map(float, part[:, 0])))
-    return out
+                likelihood[filled[i]] = (top[i] + gain[0]) / runs[i]
+    return out, likelihood
 
 
 def _expectation_maximisation(p: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_unknown_languages
 from playstar.llm.decontamination import contaminated, covered_words, decontaminate
 from playstar.llm.language import fit_languages, identify_languages
 from playstar.llm.licenses import build_index, scan_licences
@@ -230,3 +232,15 @@ def test_languages_alone_and_mixed(spark):
     rows = identify_languages(spark.createDataFrame(list(enumerate(texts)), DOCS), fit_languages(labelled)).orderBy("doc_id").collect()
     assert [r.lang_pred for r in rows] == ["und"] * 4 + ["en", "de", "en"]
     assert rows[6].languages == ["en", "de"] and 0.5 < rows[6].score < 0.75
+
+
+def test_texts_in_no_learnt_language_are_dropped(spark):
+    # Made-up corpus: two labelled languages, then texts without a label, two of them in neither language.
+    english = "the cat sat on the mat and then the dog ran with the other three dogs to the house "
+    german = "der Hund lief durch den Wald und die Katze schlief auf dem alten Sofa neben der Heizung "
+    texts = [(english * 2000, "en"), (german * 2000, "de"), ("then the cat ran to the other house", None), (english + german, None)]
+    texts += [("η γάτα κάθισε στο χαλί και ο σκύλος έτρεξε", None), ("xqzv kjwq zzxk vqpj wxkq jzvb", None), ("12 !", None), (None, None)]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], DOCS + ", lang string")
+    assert sorted(r.doc_id for r in drop_unknown_languages(spark, docs, "").collect()) == [0, 1, 2, 3]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in drop_unknown_languages(spark, unlabelled, "").collect()) == [0, 1, 2, 3, 4, 5]
