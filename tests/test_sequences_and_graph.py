@@ -208,15 +208,33 @@ def test_recommendations_are_the_first_unplayed_songs_of_the_segment_ranking(spa
     for u, s in star.matched_plays(events, catalog).select("user_id", "song_id").distinct().collect():
         played[u].add(s)
     listeners = collections.Counter((segment[u], s) for u, songs in played.items() for s in songs)
+    everywhere = collections.Counter(s for songs in played.values() for s in songs)
+    songs = {r[0] for r in catalog.select("song_id").collect() if r[0] is not None}
+    overall = sorted(songs, key=lambda s: (-everywhere[s], s))
     expected = {}
     for u, seg in segment.items():
         ranking = sorted((s for (g, s) in listeners if g == seg), key=lambda s: (-listeners[(seg, s)], s))
-        picks = [s for s in ranking if s not in played[u]][:3]
-        if picks:
-            expected[u] = [(i + 1, s) for i, s in enumerate(picks)]
+        ranking += [s for s in overall if (seg, s) not in listeners]
+        expected[u] = [(i + 1, s) for i, s in enumerate([s for s in ranking if s not in played[u]][:3])]
     assert {u: sorted(v) for u, v in got.items()} == expected
 
 
+def test_recommendations_go_on_with_all_catalog_songs(spark, monkeypatch):
+    # Made-up plays: nobody in segment 0 plays more than songs 0 to 2, segment 1 prefers song 7.
+    plays = [(1, 0), (1, 1), (2, 0), (2, 2), (3, 7), (4, 7), (4, 5)]
+    events = spark.createDataFrame([(u, f"s{s}") for u, s in plays], "user_id int, song_id string")
+    catalog = spark.createDataFrame([(f"s{s}",) for s in range(9)], "song_id string")
+    segment = spark.createDataFrame([(1, 0), (2, 0), (3, 1), (4, 1), (5, 1)], "user_id int, segment int")
+    monkeypatch.setattr(ml, "matched_plays_of", lambda events, catalog: events)
+    monkeypatch.setattr(ml, "user_segments", lambda events, segments: segment)
+    got = collections.defaultdict(list)
+    for r in ml.song_recommendations(events, catalog, k=4).orderBy("user_id", "rank").collect():
+        got[r.user_id].append((r.rank, r.song_id, r.listeners))
+    assert got[1] == [(1, "s2", 1), (2, "s7", 0), (3, "s5", 0), (4, "s3", 0)]
+    assert got[5] == [(1, "s7", 2), (2, "s5", 1), (3, "s0", 0), (4, "s1", 0)]
+    assert all(len(got[u]) == 4 for u in range(1, 6))
+
+
 def test_communities_recover_planted_groups(spark):
     # Made-up listeners in three groups, each playing mostly its own artists.
     rng = random.Random(5)
