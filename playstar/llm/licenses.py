@@ -41,8 +41,8 @@ TEMPLATES = (
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
      "creative commons attribution 4 0"),
 )
-#: Rarest words of a template that are looked up in a file, and how many must agree on a place.
-LOOKED_UP, AGREEING = 4, 2
+#: So many words of a template must agree on a place.
+AGREEING = 2
 COLUMNS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
 
 
@@ -159,10 +159,12 @@ def _notices(text: np.ndarray, at: np.ndarray, word: np.ndarray, index: LicenceI
     present[word] = True
     for (label, template, begin, end), rarest in zip(index.templates, index.rarest):
         held = rarest[present[rarest]]
-        if len(held) < in_place * len(rarest) - 1:
+        # Words that a notice may have out of place; with AGREEING more looked up, none is missed.
+        spare = sum((len(template) - i) / len(template) >= in_place for i in range(1, len(template)))
+        if len(held) < len(rarest) - spare:
             continue
         starts = []
-        for w in held[:LOOKED_UP]:
+        for w in held[: spare + AGREEING]:
             postings = np.flatnonzero(template == index.vocabulary[w])
             starts.append(np.unique(at[word == w][:, None] - postings[None, :]))
         start, votes = np.unique(np.concatenate(starts), return_counts=True)

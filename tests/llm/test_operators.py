@@ -180,6 +180,15 @@ def test_licences_named_and_noticed(spark):
     assert all(rows[i].labels == "" and rows[i].score == 0 and rows[i].first_word is None for i in [*range(n), n + 2])
 
 
+def test_a_notice_is_found_though_its_rarest_words_stand_elsewhere(spark):
+    # Made-up notice: three of its four rarest words are changed and follow later in the text.
+    common = "redistribution and use in source and binary forms with or without are that the following met"
+    notice = "redistribution and use in source and binary forms with or without changes are allowed given that the following conditions are met"
+    docs = spark.createDataFrame([(0, common), (1, f"{notice} x x provided x x x permitted x modification")], DOCS)
+    rows = scan_licences(docs, build_index(docs.where("doc_id = 0"))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == ["", "bsd"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     tricky = "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\ny"
     html = {1: "same é", 2: tricky, 3: "same é", 4: None, 5: "", 6: "same é"}
