@@ -39,10 +39,16 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80% of its runs of five words: that with the smallest id.
 
-    Documents without an id can't be told apart and stay.
+    Ids may repeat or be missing. Of rows with one id, that with the smallest text
+    hash stays, and of identical rows one. A row without an id stays only if its
+    group has none with an id. Rows without words have no copies and all stay.
     """
-    copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("hash"), "_row")
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", order.alias("first")), "_row")
+    kept = members.groupBy("component_id").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_unknown_languages
+from corpus_pipeline import drop_near_copies, drop_unknown_languages
 from playstar.llm.decontamination import contaminated, covered_words, decontaminate
 from playstar.llm.language import fit_languages, identify_languages
 from playstar.llm.licenses import build_index, scan_licences
@@ -61,6 +61,14 @@ def test_near_copies_match_all_pairs(spark):
     assert similar_documents(rows.limit(0)).count() == 0
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    rng = random.Random(8)
+    a, b, c, alone = (words(rng, 40) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, alone), (None, a), (None, b), (None, b), (3, c), (3, c), (4, None), (4, None)]
+    kept = drop_near_copies(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert collections.Counter(map(tuple, kept)) == {(1, a): 1, (2, alone): 1, (None, b): 1, (3, c): 1, (4, None): 2}
+
+
 def test_tiling_finds_reordered_passages_and_leaves_others(spark):
     rng = random.Random(5)
     passage = words(rng, 40).split()
