@@ -37,6 +37,27 @@ def shingles(text, k):
     return {tuple(w[i : i + k]) for i in range(max(1, len(w) - k + 1))} if w else set()
 
 
+def all_pairs_groups(texts):
+    """Set size and smallest reachable row of each text, by comparing the texts that share a run of four words."""
+    sets = [shingles(t, 4) for t in texts]
+    group = list(range(len(texts)))
+
+    def top(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    holders = collections.defaultdict(list)
+    for i, s in enumerate(sets):
+        for shingle in s:
+            holders[shingle].append(i)
+    for i, j in {(i, j) for rows in holders.values() for i in rows for j in rows if i < j}:
+        if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            low, high = sorted((top(i), top(j)))
+            group[high] = low
+    return {i: (len(s), top(i)) for i, s in enumerate(sets)}
+
+
 def test_near_copies_match_all_pairs(spark):
     rng = random.Random(3)
     texts = list(ODD) + ["One TWO", "one"]
@@ -48,19 +69,35 @@ def test_near_copies_match_all_pairs(spark):
                 copy[rng.randrange(size)] = words(rng, 1)
             texts.append(" ".join(copy))
     texts += [words(rng, 50) for _ in range(20)]
-    sets = [shingles(t, 4) for t in texts]
-    group = list(range(len(texts)))
-    for i, a in enumerate(sets):
-        for j in range(i):
-            if a and sets[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
+    expected = all_pairs_groups(texts)
     rows = spark.createDataFrame(list(enumerate(texts)), DOCS).selectExpr("*", "1 AS node", "'x' AS keys")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(rows, 4, 85).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert got == expected
     assert similar_documents(rows.limit(0)).count() == 0
 
 
+def test_copies_of_all_lengths_link_as_all_pairs_do(spark):
+    rng = random.Random(11)
+    texts = []
+    # Each text links to the one before; the first and the last differ too much in size to link.
+    for _ in range(300):
+        base = words(rng, 103).split()
+        texts += [" ".join(base), " ".join(base[:93]), " ".join(base[:83])]
+    # Families of shortened, lengthened and edited copies, some with a passage that all share.
+    common = words(rng, 30).split()
+    for _ in range(60):
+        base = words(rng, rng.choice([40, 120, 250])).split()
+        for _ in range(8):
+            copy = list(base)
+            for _ in range(rng.randrange(4)):
+                at, n = rng.randrange(len(copy)), rng.randrange(1, 12)
+                copy[at : at + rng.choice([0, n])] = words(rng, rng.choice([0, n])).split()
+            texts.append(" ".join(copy + common * rng.randrange(2)))
+    rng.shuffle(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(rows, 4, 85).collect()} == all_pairs_groups(texts)
+
+
 def test_one_copy_stays_whatever_the_ids(spark):
     rng = random.Random(8)
     a, b, c, alone = (words(rng, 40) for _ in range(4))
