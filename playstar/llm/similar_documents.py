@@ -235,12 +235,11 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int) -> Dat
     shared = stored(entry.join(hubs.select("key", "hub"), "key"), "shared-keys")
     sizes = indexed.join(shared.select("node").distinct(), "node", "left_semi").select("node", "n", "last").distinct()
     sizes = stored(sizes, "set-sizes")
-    compare = lambda pairs: _compared(pairs, lambda nodes: _texts_of(docs, indexed, nodes), words, percent)
+    compare = lambda pairs: _compared(pairs, sizes, lambda nodes: _texts_of(docs, indexed, nodes), words, percent)
     stars = shared.where("node <> hub").select("hub", "node").distinct()
     stars = stored(compare(stars), "stars")
     groups = connected_components(stars.where("linked").select("one", "two"))
 
-    # Sets too short or too long to link to their hub are measured too: what lies between may link to both.
     # What is left: sets that share a hub or a key and are in different groups after all hubs were tried.
     placed = stars.withColumnsRenamed({"one": "hub", "two": "node"}).join(groups, "node", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "placed-sets")
@@ -273,34 +272,42 @@ def _sharing_edits(placed: DataFrame, percent: int) -> DataFrame:
 
 
 def _sharing_keys(shared: DataFrame, placed: DataFrame, groups: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that share enough keys to link, one of them far from its hub: ``one, two``.
+    """Pairs of sets that share enough keys to link, one of them far from its hub or of another size: ``one, two``.
 
     Of two sets, take the one whose keys end first. The other has its shingles up
     to there among its own keys, if it has them at all, and may lack only
     a few. A pair that shares a key of which one is the hub, or both are near the
     hub, may be counted short here; it is compared elsewhere.
     """
+    reach = 1 - percent / 100 + 1e-6
+    hub_sizes = sizes.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"))
     held = (
         shared.where("node <> hub")
-        .join(placed.select("hub", "node", "distance"), ["hub", "node"])
+        .join(placed.select("hub", "node", "distance"), ["hub", "node"], "left")
         .join(groups, "node", "left")
         .join(sizes, "node")
-        .select("key", "node", "n", "last", "distance", F.coalesce("component", "node").alias("component"))
-        .withColumn("far", F.col("distance") > NEAR)
+        .join(hub_sizes, "hub")
+        # Sets of too different sizes for their hub weren't measured against it; their sizes say how near they can be.
+        .withColumn("guessed", F.col("distance").isNull())
+        .withColumn("distance", F.coalesce("distance", 1 - F.least("n", "hub_n") / F.greatest("n", "hub_n")))
+        .select("key", "node", "n", "last", "distance", "guessed", F.coalesce("component", "node").alias("component"))
+        .withColumn("far", F.col("guessed") | (F.col("distance") > NEAR))
     )
-    reach = 1 - percent / 100 + 1e-6
-    # A set so near its hub has no link to one that is far from it.
-    held = stored(held.where(F.col("distance") > NEAR - reach), "far-keys")
+    held = stored(held, "keys-held")
+    # Linked sets are about as far from any hub, so a set only matters where its key has one that is far and near enough to it.
+    nearest = held.where("far").groupBy("key").agg(F.min("distance").alias("nearest"))
+    held = held.join(nearest, "key").where(F.col("far") | (F.col("distance") >= F.col("nearest") - reach))
     one, two = held.where("far").alias("one"), held.alias("two")
     n1, n2, last1, last2 = (F.col(c) for c in ("one.n", "two.n", "one.last", "two.last"))
     in_both = F.ceil((n1 + n2) * percent / (100 + percent) - 1e-6)
     needed = in_both + 1 - F.ceil(F.when(last1 <= last2, n1).otherwise(n2) * percent / 100 - 1e-6)
     needed = F.when(F.least(last1, last2) < ALL_RARE, needed).otherwise(1)
+    apart = F.col("one.distance") - F.col("two.distance")
     return (
         one.join(two, F.col("one.key") == F.col("two.key"))
         .where(F.col("one.component") != F.col("two.component"))
         .where(~F.col("two.far") | (F.col("one.node") < F.col("two.node")))
-        .where(F.abs(F.col("one.distance") - F.col("two.distance")) <= reach)
+        .where((F.col("two.guessed") | (apart <= reach)) & (F.col("one.guessed") | (-apart <= reach)))
         .where(F.least(n1, n2) * 100 >= F.greatest(n1, n2) * percent)
         .groupBy(F.least("one.node", "two.node").alias("one"), F.greatest("one.node", "two.node").alias("two"))
         .agg(F.count(F.lit(1)).alias("keys"), F.min(needed).alias("needed"))
@@ -317,12 +324,12 @@ def _texts_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame) -> DataFram
     return docs.join(owner, same).select("node", "text").dropDuplicates(["node"])
 
 
-def _compared(pairs: DataFrame, texts_of, words: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent: int) -> DataFrame:
     """Jaccard distance of each pair of nodes and whether it links: ``one, two, n, distance, linked, gap, front``.
 
     ``n`` is the size of ``two``. ``gap`` lists what only one of the two has, that of ``two`` first, for
     pairs up to ``NEAR``. A set that links to ``two``, but not to ``one``, shares one of
-    the first ``front`` of them.
+    the first ``front`` of them. Pairs whose sizes alone rule out a link are left out.
     """
     one, two = pairs.columns
 
@@ -350,7 +357,14 @@ def _compared(pairs: DataFrame, texts_of, words: int, percent: int) -> DataFrame
                 ["one", "two", "n", "distance", "linked", "gap", "front"],
             )
 
-    pairs = stored(pairs.select(F.col(one).alias("one"), F.col(two).alias("two")), "set-pairs")
+    pairs = stored(
+        pairs.select(F.col(one).alias("one"), F.col(two).alias("two"))
+        .join(sizes.select(F.col("node").alias("one"), F.col("n").alias("n1")), "one")
+        .join(sizes.select(F.col("node").alias("two"), F.col("n").alias("n2")), "two")
+        .where(F.least("n1", "n2") * 100 >= F.greatest("n1", "n2") * percent)
+        .select("one", "two"),
+        "set-pairs",
+    )
     texts = texts_of(pairs.select("one").union(pairs.select("two")).toDF("node").distinct())
     return (
         pairs.join(texts.select(F.col("node").alias("one"), F.col("text").alias("a")), "one")
