@@ -249,10 +249,24 @@ def _links(docs: DataFrame, indexed: DataFrame, words: int, percent: int) -> Dat
 
 def _sharing_edits(placed: DataFrame, percent: int) -> DataFrame:
     """Links between sets near one hub, found and verified by the differences from it that they share: ``one, two``."""
-    edits = placed.where(F.col("distance") <= NEAR).select(
-        "hub", "node", "component", "linked", "front", F.posexplode("gap").alias("place", "edit")
+    near = placed.where(F.col("distance") <= NEAR)
+    ends = near.groupBy("hub").agg(F.bool_and("linked").alias("done"), F.min("component").alias("low"), F.max("component").alias("high"))
+    edits = near.join(ends.where("not done and low <> high"), "hub", "left_semi").select(
+        "hub", "node", "component", "linked", "front", F.explode("gap").alias("edit")
+    )
+    # Rare edits come first, so sets that only share a passage their hub lacks seldom meet.
+    counts = edits.groupBy("hub", "edit").agg(F.count(F.lit(1)).alias("sets"))
+    ranked = (
+        edits.join(counts, ["hub", "edit"])
+        .groupBy("hub", "node", "component", "linked", "front")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "edit"))).alias("gap"))
+    )
+    edits = (
+        ranked.select("hub", "node", "component", "linked", "front", F.posexplode("gap").alias("place", "gap"))
+        .where("gap.sets > 1")
+        .select("hub", "node", "component", "linked", (F.col("place") < F.col("front")).alias("front"), "gap.edit")
+        .where("front or not linked")
     )
-    edits = edits.withColumn("front", F.col("place") < F.col("front")).where("front or not linked")
     one, two = edits.where("not linked").alias("one"), edits.where("front").alias("two")
     pairs = (
         one.join(two, (F.col("one.hub") == F.col("two.hub")) & (F.col("one.edit") == F.col("two.edit")))
@@ -327,9 +341,9 @@ def _texts_of(docs: DataFrame, indexed: DataFrame, nodes: DataFrame) -> DataFram
 def _compared(pairs: DataFrame, sizes: DataFrame, texts_of, words: int, percent: int) -> DataFrame:
     """Jaccard distance of each pair of nodes and whether it links: ``one, two, n, distance, linked, gap, front``.
 
-    ``n`` is the size of ``two``. ``gap`` lists what only one of the two has, that of ``two`` first, for
-    pairs up to ``NEAR``. A set that links to ``two``, but not to ``one``, shares one of
-    the first ``front`` of them. Pairs whose sizes alone rule out a link are left out.
+    ``n`` is the size of ``two``. ``gap`` lists what only one of the two has, for
+    pairs up to ``NEAR``. A set that links to ``two``, but not to ``one``, shares so much of it
+    that it must share one of any ``front`` of them. Pairs whose sizes alone rule out a link are left out.
     """
     one, two = pairs.columns
 
