@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from playstar.llm.source_mix import mix_sources, with_size
 from playstar.llm.token_counts import count_tokens, read_scores
 from playstar.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from playstar.llm.url_filter import judge_urls
+from playstar.llm.vantage_trees import nearest_rows
+from playstar.llm.vector_codes import encode_vectors
 from playstar.llm.web_archive import capture_index, write_archives
 from playstar.session import fresh_dir, stored
 
@@ -108,3 +111,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = identify_languages(docs.drop("lang"), fit_languages(docs.where(_remainder(3) != 1)))
     held_out = F.coalesce(_remainder(3) == 1, F.lit(False)).alias("held_out")
     return found.select("doc_id", held_out, "lang_pred", "score", "languages")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of the embeddings, what they lose of each vector and of each label, and a digest of the codebooks."""
+    coded, books = encode_vectors(table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))
+    lost = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(lost, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows with the largest inner product for every twentieth embedding by id."""
+    return nearest_rows(table(spark, data_dir, "embeddings", "vec_id", "embedding"), F.col("vec_id") % 20 == 0)
