@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from playstar.functions.calendar import calendar_parts
 from playstar.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, column_names
+from playstar.session import stored
 
 
 def matched_plays(staging_events: DataFrame, staging_songs: DataFrame) -> DataFrame:
@@ -67,10 +68,12 @@ def assign_ids(df: DataFrame, start: int = 0, column: str = "songplay_id", dense
         return df.withColumn(column, F.monotonically_increasing_id() + F.lit(start).cast("long"))
     order = [F.col(c).asc_nulls_first() for c in df.columns] + [F.col("_pos")]
     slices = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut = (
+    # Stored, since counting and numbering must see the same cut.
+    cut = stored(
         df.withColumn("_pos", F.monotonically_increasing_id())
         .repartitionByRange(slices, *order)
-        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_slice", F.spark_partition_id()),
+        "slices",
     )
     sizes = cut.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n"))
     # One row per slice: a running total over them is cheap on one task.

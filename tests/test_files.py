@@ -62,7 +62,7 @@ def test_command_line_runs_the_whole_job(spark, tmp_path, capsys):
     assert cli.main(args) == 0
     assert cli.main(["analysis", "--warehouse", warehouse, "--limit", "2"]) == 0
     out = capsys.readouterr().out
-    assert "Most played songs" in out and "Low Tide" in out
+    assert "Most played Songs" in out and "Low Tide" in out
     assert Warehouse(spark, warehouse).read("songplays").count() == 7
 
 

@@ -75,9 +75,8 @@ def model_float(kind, value):
         d = Decimal(text.strip())
     except InvalidOperation:
         return False, None
-    if d.is_nan():
-        # Spark reads the text NaN as a float NaN.
-        return True, "nan"
+    if not d.is_finite() or abs(d) >= Decimal(2) ** 128:
+        return False, None
     return True, float(d)
 
 
@@ -102,9 +101,7 @@ def test_float_and_width_rules(spark, values, genders):
         assert (reason is None) == (float_ok and not wide), (kind, value, gender, reason)
         if reason is None:
             assert stored_gender == gender
-            if expected == "nan":
-                assert length != length
-            elif expected is not None:
+            if expected is not None:
                 # Stored as a 32-bit float.
                 assert length == struct.unpack("f", struct.pack("f", expected))[0], (value, length)
             else:

@@ -3,7 +3,9 @@
 import pytest
 
 from playstar.plans import analytics_jobs as A
+from playstar.operators import star
 from playstar.plans import star_jobs as J
+from playstar.sources.tables import catalog_songs, listen_events
 from tests.conftest import sf_dir
 
 
@@ -11,8 +13,20 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def songplays(spark, data_dir):
+    return star.build_songplays(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+
+
+def users(spark, data_dir):
+    return star.build_users(listen_events(spark, data_dir))
+
+
+def times(spark, data_dir):
+    return star.build_time(listen_events(spark, data_dir))
+
+
 JOBS = [
-    J.build_songplays, J.build_users, J.build_time, J.plays_by_user, J.plays_by_year, J.popular_artists,
+    songplays, users, times, J.plays_by_user, J.plays_by_year, J.popular_artists,
     J.popular_songs, J.user_type_counts, A.user_visits, A.user_level_history, A.next_song_transitions,
     A.session_summary, A.top_songs_per_day, A.column_quality_profile, A.approx_song_listeners,
 ]
@@ -26,7 +40,7 @@ def test_no_cartesian_product_or_row_at_a_time_python(spark, job):
 
 
 def test_scans_are_pruned_and_filtered(spark):
-    plan = plan_of(J.build_songplays(spark, sf_dir("sf0.001")))
+    plan = plan_of(songplays(spark, sf_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(userId)" in plan
     assert "ReadSchema: struct<artist:string,level:string,location:string,sessionId:int,song:string,ts:bigint" in plan
     assert "auth" not in plan.split("ReadSchema:")[1].split("\n")[0]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playstar.operators import approximate, graph, ml, popularity, sequences
+from playstar.operators import approximate, graph, ml, popularity, sequences, star
 from playstar.sources.tables import listen_events
 from tests.conftest import sf_dir
 from tests.oracle import as_multiset
@@ -253,3 +253,17 @@ def test_communities_recover_planted_groups(spark):
         labels = collections.Counter(got[g * 100 + u] for u in range(20))
         assert labels.most_common(1)[0][1] >= 18
     assert len(set(got.values())) >= 3
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_cuts_are_made_once(spark, reuse):
+    # Range cuts sample the rows anew each time a plan runs them, so pairs and ids must not depend on shuffles being shared.
+    rows = spark.range(0, 60_000, 1, 7).select((F.col("id") % 3).alias("k"), F.xxhash64("id").alias("t"), F.rand(3).alias("x"))
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        pairs = sequences.consecutive_pairs(rows, "k", "t", ["t"], ["t"], slices=16)
+        assert pairs.count() == 60_000 - 3 and pairs.where("from_t >= to_t").count() == 0
+        ids = star.assign_ids(rows.drop("x"), 5, dense=True)
+        assert tuple(ids.agg(F.min("songplay_id"), F.max("songplay_id"), F.count_distinct("songplay_id")).first()) == (5, 60_004, 60_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
