@@ -144,6 +144,22 @@ def users_current_level(events: DataFrame) -> DataFrame:
     )
 
 
+def user_versions(events: DataFrame) -> DataFrame:
+    """What the log says of each user at each time: ``user_id, start_time, version``.
+
+    Where events of one time differ, that with the smallest level, surname, first name and gender counts, NULLs last.
+    """
+    order = [x for c in ("level", "lastName", "firstName", "gender") for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    known = events.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
+    chosen = known.groupBy(F.col("userId").alias("user_id"), F.col("ts").alias("start_time")).agg(F.min(F.struct(*order)).alias("v"))
+    version = F.struct(
+        F.col("v.firstName").alias("first_name"), F.col("v.lastName").alias("last_name"), "v.gender", "v.level",
+        F.col("start_time").alias("version_time"),
+    )
+    return chosen.select("user_id", "start_time", version.alias("version"))
+
+
+
 def user_level_history(events: DataFrame) -> DataFrame:
     """One row per unbroken spell of a user at one level, with its start and the next spell's start."""
     rows = _leveled(events).select(F.col("userId").alias("user_id"), "ts", "level")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -93,6 +93,26 @@ def late_log_lines(judged_lines: DataFrame) -> DataFrame:
     )
 
 
+def late_line_delay_profile(judged_lines: DataFrame) -> DataFrame:
+    """Per collector, how many of its line texts first arrive so many days late, and the share up to then.
+
+    A text that a collector delivers again counts once, with its smallest delay.
+    """
+    good = judged_lines.where(F.col("reason").isNull() & F.col("ts").isNotNull())
+    # Texts are told apart by their SHA-256, so the texts themselves don't move.
+    texts = good.groupBy(
+        F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file"), F.sha2("line", 256).alias("text")
+    ).agg(F.max(event_day("ts")).alias("day"))
+    collector = F.regexp_extract("file", r"^\d{4}-\d\d-\d\d-(.*)\.json$", 1)
+    delays = texts.groupBy(collector.alias("collector"), "text").agg(
+        F.min(F.datediff(file_day(F.col("file")), F.col("day"))).cast("int").alias("days_late")
+    )
+    counts = delays.groupBy("collector", "days_late").agg(F.count(F.lit(1)).alias("lines"))
+    whole = Window.partitionBy("collector")
+    so_far = F.sum("lines").over(whole.orderBy("days_late"))
+    return counts.withColumn("share_within", so_far / F.sum("lines").over(whole))
+
+
 def _with_match_key(spellings: DataFrame, a: str, b: str) -> DataFrame:
     """Distinct spellings with their normalized forms ``_na`` and ``_nb``."""
     return spellings.select(a, b).distinct().select(

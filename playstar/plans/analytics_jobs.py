@@ -8,10 +8,12 @@ otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playstar.operators import activity, approximate, catalog, graph, ml, popularity, quality, star
+from playstar.operators import activity, approximate, catalog, graph, key_audit, listening, ml, popularity, quality, sequences, star
+from playstar.session import stored
 from playstar.sources import event_log
-from playstar.sources.tables import catalog_songs, event_paths, listen_events, log_lines
+from playstar.sources.tables import catalog_songs, event_paths, listen_events, log_lines, play_history
 
 
 def _songplays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,3 +266,59 @@ def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def level_changes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: level changes from one spell to the next."""
     return activity.level_changes_per_month(listen_events(spark, data_dir))
+
+
+def peak_concurrent_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day the most songs streaming at one moment, when that was first so, and the day's streams."""
+    return listening.peak_concurrent_streams(listen_events(spark, data_dir))
+
+
+def artist_payouts(spark: SparkSession, data_dir: str, fee: float = 1.0) -> DataFrame:
+    """Per artist and month, their part of the fees of the paying users who played them."""
+    return listening.artist_payouts(star.build_songplays(listen_events(spark, data_dir), catalog_songs(spark, data_dir)), fee)
+
+
+def session_funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that reach each upgrade step, per client platform."""
+    return listening.session_funnel_by_platform(listen_events(spark, data_dir))
+
+
+def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays and estimated listeners for every mix of year, month, weekday, hour and level, with subtotals."""
+    plays = star.build_songplays(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+    return listening.plays_cube(stored(listening.listener_summaries(plays), "listener-summaries"))
+
+
+def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every set of songs that many of the same accounts played."""
+    return listening.songs_played_together(play_history(spark, data_dir))
+
+
+def audit_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys and dangling references of a star built from the landed tables, with the sizes of its joins."""
+    songs = catalog_songs(spark, data_dir)
+    tables = star.build_star(listen_events(spark, data_dir), songs)
+    keys = tables["songplays"].select("songplay_id", *key_audit.REFERENCES)
+    return key_audit.audit_star_keys({**tables, "staging_songs": songs, "songplays": stored(keys, "songplay-keys")})
+
+
+def _judged_lines(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
+    paths = event_log.path_list(event_paths(spark, data_dir))
+    return event_log.judge_lines(event_log.select_lines(log_lines(spark, data_dir), prefix), paths)
+
+
+def late_line_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector, the share of its lines that arrive within so many days."""
+    return quality.late_line_delay_profile(_judged_lines(spark, data_dir))
+
+
+def plays_with_user_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newly logged play with its user's name, gender and level as known at that time."""
+    plays = _judged_lines(spark, data_dir).where("reason is null and page = 'PlaySong' and userId is not null and ts is not null")
+    found = sequences.latest_before(
+        plays.select("file_path", "line_no", F.col("userId").alias("user_id"), F.col("ts").alias("start_time")),
+        activity.user_versions(listen_events(spark, data_dir)),
+        "user_id",
+        "start_time",
+    )
+    return found.select("file_path", "line_no", "user_id", "start_time", "version.*")

@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -47,13 +47,13 @@ class StarStore:
         return self.spark.read.schema(LEDGER).parquet(f"{self.root}/ledger")
 
     def is_loaded(self, label: str) -> bool:
-        return not self.ledger().where(F.col("label") == label).isEmpty()
+        return any(entry.label == label for entry in self.ledger().collect())
 
     def _loads(self, table: str) -> list[str]:
-        """Loads whose rows the table shows."""
-        first = F.max(F.when(F.array_contains("replaced", table), F.col("place"))).over(Window.partitionBy())
-        shown = self.ledger().withColumn("first", F.coalesce(first, F.lit(0))).where("place >= first")
-        return [row.load for row in shown.select("load").collect()]
+        """Loads whose rows the table shows. The ledger has one short row per load, so the driver can read it."""
+        entries = self.ledger().collect()
+        first = max((entry.place for entry in entries if table in entry.replaced), default=0)
+        return [entry.load for entry in entries if entry.place >= first]
 
     def _stored(self, table: str) -> DataFrame:
         schema = StructType([*self.schema(table).fields, StructField("load", StringType())])
@@ -71,14 +71,14 @@ class StarStore:
 
     def record(self, label: str, replaced: tuple[str, ...] = (), figures: Mapping[str, int] | None = None) -> None:
         """End the current load: everything it wrote becomes part of the tables in one step."""
-        place = (self.ledger().agg(F.max("place")).first()[0] or 0) + 1
+        place = max((entry.place for entry in self.ledger().collect()), default=0) + 1
         entry = self.spark.createDataFrame([(place, self._load, label, list(replaced), dict(figures or {}))], LEDGER)
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
         self._load = uuid.uuid4().hex
 
     def next_songplay_id(self) -> int:
         """An id above all stored ones, from the figures that loads keep."""
-        return self.ledger().agg(F.max(F.col("figures")["next_songplay_id"])).first()[0] or 0
+        return max((entry.figures.get("next_songplay_id", 0) for entry in self.ledger().collect()), default=0)
 
     def unread_folders(self, table: str) -> DataFrame:
         """Folders of the table that no reader needs: replaced rows and those of stopped loads."""

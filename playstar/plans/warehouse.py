@@ -34,6 +34,14 @@ EVENT_QUARANTINE = StructType(
 SONG_QUARANTINE = StructType(
     [StructField("path", StringType()), StructField("body", StringType()), StructField("reason", StringType())]
 )
+ARCHIVE_QUARANTINE = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+    ]
+)
 LOADED_FILES = StructType(
     [
         StructField("file_path", StringType()),
@@ -46,6 +54,7 @@ LOADED_FILES = StructType(
 SIDE_TABLES: dict[str, StructType] = {
     "staging_events_quarantine": EVENT_QUARANTINE,
     "staging_songs_quarantine": SONG_QUARANTINE,
+    "log_archives_quarantine": ARCHIVE_QUARANTINE,
     "loaded_log_files": LOADED_FILES,
 }
 

@@ -2,13 +2,14 @@
 
 ``listen_events`` and ``catalog_songs`` hold what the bulk loads landed, typed
 like ``staging_events`` and ``staging_songs``; ``log_lines``, ``song_files`` and
-``event_paths`` hold the raw JSON text those loads read.
+``event_paths`` hold the raw JSON text those loads read. ``play_history`` holds the plays
+of the web player.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from playstar.schemas import STAGING_EVENTS, STAGING_SONGS
 
@@ -21,6 +22,15 @@ LOG_LINES = StructType(
 )
 SONG_FILES = StructType([StructField("path", StringType()), StructField("body", StringType())])
 EVENT_PATHS = StructType([StructField("position", IntegerType()), StructField("path", StringType())])
+PLAY_HISTORY = StructType(
+    [
+        StructField("play_id", LongType()),
+        StructField("account_id", LongType()),
+        StructField("song_id", StringType()),
+        StructField("artist_id", StringType()),
+        StructField("played_at", LongType()),
+    ]
+)
 
 LANDED = {
     "listen_events": STAGING_EVENTS,
@@ -28,6 +38,7 @@ LANDED = {
     "log_lines": LOG_LINES,
     "song_files": SONG_FILES,
     "event_paths": EVENT_PATHS,
+    "play_history": PLAY_HISTORY,
 }
 
 
@@ -64,3 +75,8 @@ def song_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON path list of the event log."""
     return read_landed(spark, data_dir, "event_paths")
+
+
+def play_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays of the web player."""
+    return read_landed(spark, data_dir, "play_history")
