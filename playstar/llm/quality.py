@@ -139,13 +139,13 @@ def judge_quality(measured: DataFrame, least_words: int = 50, most_repeated: int
 
 
 def _distance() -> Column:
-    """Squared Mahalanobis distance of _x0, _x1, ... from ``centre`` under ``inverse`` (row by row)."""
-    gap = [F.col(f"_x{i}") - F.col("centre")[i] for i in range(SIZE)]
-    return sum(gap[i] * gap[j] * F.col("inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE))
+    """Squared Mahalanobis distance of _x0, _x1, ... from ``_centre`` under ``_inverse`` (row by row)."""
+    gap = [F.col(f"_x{i}") - F.col("_centre")[i] for i in range(SIZE)]
+    return sum(gap[i] * gap[j] * F.col("_inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE))
 
 
 def _minimum_determinant(rows: DataFrame, share: float = 0.75) -> DataFrame:
-    """Centre and inverse covariance of each group: ``_group, centre, inverse``; ``rows`` also has the group's ``lang``.
+    """Centre and inverse covariance of each group: ``_group, _centre, _inverse``; ``rows`` also has the group's ``lang``.
 
     From the medians on, each step takes the ``share`` of a group's rows that
     lie closest to its last estimate and estimates anew from these alone. An
@@ -173,7 +173,7 @@ def _minimum_determinant(rows: DataFrame, share: float = 0.75) -> DataFrame:
     while True:
         estimates = rows.sparkSession.createDataFrame(
             [(n, c.tolist(), v.ravel().tolist()) for n, c, v in zip(names, centres, inverses)],
-            "_group string, centre array<double>, inverse array<double>",
+            "_group string, _centre array<double>, _inverse array<double>",
         )
         if not names:
             return estimates

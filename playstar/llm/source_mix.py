@@ -13,7 +13,10 @@ SLOTS = 256
 
 
 def with_size(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``size``, the number of words in ``text`` (0 for NULL), and ``tie``, which orders equal sizes."""
+    """``docs`` with ``size``, the number of words in ``text`` (0 for NULL), and ``tie``, which orders equal sizes.
+
+    Columns of these names are replaced.
+    """
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORDS)), F.lit(0)).cast("long")
     return docs.withColumns({"size": size, "tie": F.xxhash64("doc_id", "text")})
 
@@ -63,12 +66,15 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: fl
     numbered within its slot. The same rows give the same mix, however they are
     partitioned. Sources themselves are ranked in one task.
 
+    Other columns come back as they are, but for those named like the added ones.
+
     A NULL source is a source of its own. Texts without words are taken like
     others and add nothing. Repeated rows are separate documents; which of them
     are taken can't be told apart. No rows give no rows.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    rows = sized.withColumns({"key": key, "slot": F.pmod("tie", F.lit(SLOTS))})
+    kept = F.struct(*(c for c in sized.columns if c not in ("source_size", "target", "copies", "taken"))).alias("row")
+    rows = sized.select(kept, "doc_id", "source", "size", "tie", key.alias("key"), F.pmod("tie", F.lit(SLOTS)).alias("slot"))
     slots = rows.groupBy("key", "source", "size", "slot").agg(F.count(F.lit(1)).alias("n"))
     levels = slots.groupBy("key", "source", "size").agg(F.sum("n").alias("n"))
     earlier = (Window.unboundedPreceding, -1)
@@ -90,5 +96,5 @@ def mix_sources(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), most: fl
         # Rounding in the sums must not add a copy.
         .withColumn("copies", F.least(passed, F.ceil("rate")).cast("long"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select(*sized.columns, "source_size", "target", "copies", "taken")
+        .select("row.*", "source_size", "target", "copies", "taken")
     )

@@ -38,6 +38,8 @@ IDENTITY_TERMS = (
 #: Words are features by so many bits of their hash.
 FEATURE_BITS = 20
 SWAPPED = 1.0
+#: Words whose likelihood ratio stays so far below what chance gives get no weight; theirs would be next to nothing.
+WEAKEST = 6
 
 
 @dataclass
@@ -114,15 +116,18 @@ def _presence(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5) -> ToxicityModel:
     """Logistic regression by gradient steps (Adam) until the loss settles.
 
-    Only words whose presence goes with the label beyond chance get a weight.
-    With tens of thousands of words and few toxic texts, the others would learn
-    the training texts by heart.
+    A word's weight decays the faster, the less its presence goes with the label beyond
+    what chance gives the best of all words; far below that it has none. With tens
+    of thousands of words and few toxic texts, such words would learn the training
+    texts by heart.
     """
     size, n = 1 << FEATURE_BITS, len(toxic)
     weights = np.zeros(size)
     if not n:
         return ToxicityModel(weights.astype(np.float32), -np.inf)
-    seen = _telling(own, toxic, size)
+    beyond = _beyond_chance(own, toxic, size)
+    seen = beyond > -WEAKEST
+    decays = decay * np.exp(-2 * np.minimum(beyond[seen], 0))
     number = np.cumsum(seen) - 1
     (row, word), (row2, word2) = ((r[seen[w]], number[w[seen[w]]]) for r, w in (own, other))
     k = int(seen.sum()) + 1
@@ -147,8 +152,8 @@ def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5
             gradient[:-1] += np.bincount(word[pairs[0]], pull[row[pairs[0]]], k - 1)
             gradient[:-1] -= np.bincount(word2[pairs[1]], push[row2[pairs[1]]], k - 1)
             gradient[-1] += (pull - push).sum()
-        gradient[:-1] += decay * w[:-1]
-        loss += decay / 2 * (w[:-1] ** 2).sum()
+        gradient[:-1] += decays * w[:-1]
+        loss += (decays * w[:-1] ** 2).sum() / 2
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         w -= 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         if step % 20 == 0:
@@ -159,8 +164,8 @@ def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5
     return ToxicityModel(weights.astype(np.float32), float(w[-1]))
 
 
-def _telling(own, toxic: np.ndarray, size: int) -> np.ndarray:
-    """Words whose likelihood ratio against independence exceeds what chance gives the best of all words."""
+def _beyond_chance(own, toxic: np.ndarray, size: int) -> np.ndarray:
+    """By how much each word's likelihood ratio against independence exceeds what chance gives the best of all words."""
     with_word = np.bincount(own[1], minlength=size)
     both = np.bincount(own[1], toxic[own[0]], size)
     n, positive = len(toxic), toxic.sum()
@@ -172,7 +177,7 @@ def _telling(own, toxic: np.ndarray, size: int) -> np.ndarray:
         (n - positive - with_word + both, n - with_word, n - positive),
     ):
         ratio += 2 * cell * np.log(np.maximum(cell, 1e-9) * n / np.maximum(row * column, 1e-9))
-    return ratio > 2 * np.log(max(2, np.count_nonzero(with_word)))
+    return ratio - 2 * np.log(max(2, np.count_nonzero(with_word)))
 
 
 def _differs(own, other, n: int) -> np.ndarray:
