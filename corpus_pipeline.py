@@ -58,8 +58,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target weights; ``copy`` numbers the repeats."""
-    taken = mix_sources(with_size(docs)).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns, "copy")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "source", "text")
+    taken = mix_sources(with_size(whole).drop("text")).where("copies > 0")
+    return taken.select("doc.*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
 
 
 STAGES = [
