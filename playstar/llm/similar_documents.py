@@ -34,7 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.llm.words import VISIBLE, mix, stretches
@@ -251,21 +251,22 @@ def _sharing_edits(placed: DataFrame, percent: int) -> DataFrame:
     """Links between sets near one hub, found and verified by the differences from it that they share: ``one, two``."""
     near = placed.where(F.col("distance") <= NEAR)
     ends = near.groupBy("hub").agg(F.bool_and("linked").alias("done"), F.min("component").alias("low"), F.max("component").alias("high"))
-    edits = near.join(ends.where("not done and low <> high"), "hub", "left_semi").select(
-        "hub", "node", "component", "linked", "front", F.explode("gap").alias("edit")
-    )
-    # Rare edits come first, so sets that only share a passage their hub lacks seldom meet.
-    counts = edits.groupBy("hub", "edit").agg(F.count(F.lit(1)).alias("sets"))
-    ranked = (
-        edits.join(counts, ["hub", "edit"])
-        .groupBy("hub", "node", "component", "linked", "front")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "edit"))).alias("gap"))
+    near = near.join(ends.where("not done and low <> high"), "hub", "left_semi")
+    # Rare edits come first, so sets that only share a passage their hub lacks seldom meet. Those that one set alone has only take up places.
+    shared = (
+        near.select("hub", "node", F.explode("gap").alias("edit"))
+        .withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("hub", "edit")))
+        .where("sets > 1")
+        .groupBy("hub", "node")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "edit"))).alias("shared"))
     )
     edits = (
-        ranked.select("hub", "node", "component", "linked", "front", F.posexplode("gap").alias("place", "gap"))
-        .where("gap.sets > 1")
-        .select("hub", "node", "component", "linked", (F.col("place") < F.col("front")).alias("front"), "gap.edit")
+        near.select("hub", "node", "component", "linked", "front", F.size("gap").alias("edits"))
+        .join(shared, ["hub", "node"])
+        .select("*", F.posexplode("shared").alias("place", "gap"))
+        .withColumn("front", F.col("place") + F.col("edits") - F.size("shared") < F.col("front"))
         .where("front or not linked")
+        .select("hub", "node", "component", "linked", "front", "gap.edit")
     )
     one, two = edits.where("not linked").alias("one"), edits.where("front").alias("two")
     pairs = (
@@ -295,8 +296,10 @@ def _sharing_keys(shared: DataFrame, placed: DataFrame, groups: DataFrame, sizes
     """
     reach = 1 - percent / 100 + 1e-6
     hub_sizes = sizes.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"))
-    held = (
+    spread = (
         shared.where("node <> hub")
+        .select("hub", "node")
+        .distinct()
         .join(placed.select("hub", "node", "distance"), ["hub", "node"], "left")
         .join(groups, "node", "left")
         .join(sizes, "node")
@@ -304,13 +307,14 @@ def _sharing_keys(shared: DataFrame, placed: DataFrame, groups: DataFrame, sizes
         # Sets of too different sizes for their hub weren't measured against it; their sizes say how near they can be.
         .withColumn("guessed", F.col("distance").isNull())
         .withColumn("distance", F.coalesce("distance", 1 - F.least("n", "hub_n") / F.greatest("n", "hub_n")))
-        .select("key", "node", "n", "last", "distance", "guessed", F.coalesce("component", "node").alias("component"))
+        .select("hub", "node", "n", "last", "distance", "guessed", F.coalesce("component", "node").alias("component"))
         .withColumn("far", F.col("guessed") | (F.col("distance") > NEAR))
     )
-    held = stored(held, "keys-held")
-    # Linked sets are about as far from any hub, so a set only matters where its key has one that is far and near enough to it.
-    nearest = held.where("far").groupBy("key").agg(F.min("distance").alias("nearest"))
-    held = held.join(nearest, "key").where(F.col("far") | (F.col("distance") >= F.col("nearest") - reach))
+    spread = stored(spread, "hub-distances")
+    # Linked sets are about as far from any hub, so a set only matters where its hub has one that is far and near enough to it.
+    nearest = spread.where("far").groupBy("hub").agg(F.min("distance").alias("nearest"))
+    spread = spread.join(nearest, "hub").where(F.col("far") | (F.col("distance") >= F.col("nearest") - reach)).drop("nearest")
+    held = stored(shared.join(spread, ["hub", "node"]).drop("hub"), "far-keys")
     one, two = held.where("far").alias("one"), held.alias("two")
     n1, n2, last1, last2 = (F.col(c) for c in ("one.n", "two.n", "one.last", "two.last"))
     in_both = F.ceil((n1 + n2) * percent / (100 + percent) - 1e-6)
