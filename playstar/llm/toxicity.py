@@ -110,7 +110,7 @@ def fit_toxicity(
 def _presence(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """(row, feature) of each entry."""
     size = pc.list_value_length(lists).to_numpy()
-    return np.repeat(np.arange(len(size)), size), pc.list_flatten(lists).to_numpy()
+    return np.repeat(np.arange(len(size), dtype=np.int32), size), pc.list_flatten(lists).to_numpy()
 
 
 def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5) -> ToxicityModel:
@@ -181,9 +181,8 @@ def _beyond_chance(own, toxic: np.ndarray, size: int) -> np.ndarray:
 
 
 def _differs(own, other, n: int) -> np.ndarray:
-    """Whether a text's features differ from its counterfactual's."""
-    weigh = lambda x: np.bincount(x[0], np.sin(x[1] + 1.0), n)
-    return np.abs(weigh(own) - weigh(other)) > 1e-9
+    """Whether a text's features differ from its counterfactual's, told by their sums, which are whole numbers."""
+    return np.bincount(own[0], own[1], n) != np.bincount(other[0], other[1], n)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
