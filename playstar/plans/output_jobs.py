@@ -7,15 +7,17 @@ target, so a rerun replaces earlier output instead of adding to it.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import event_day
-from playstar.operators import activity, reports
-from playstar.operators.star import event_day_sql
+from playstar.operators import activity, publishing, reports
+from playstar.operators.star import event_day_sql, matched_plays
 from playstar.plans.star_jobs import materialized_star
-from playstar.session import fresh_dir
-from playstar.sources.tables import listen_events
+from playstar.session import fresh_dir, stored
+from playstar.sources.tables import catalog_songs, listen_events
 
 DEFAULT_UPSERT_CUTOFF = 1_593_561_600_000  # 2020-07-01 00:00:00
 
@@ -96,5 +98,22 @@ def sample_events(spark: SparkSession, data_dir: str, seed: int = 1, fraction: f
     return listen_events(spark, data_dir).where(F.pmod(draw, F.lit(1_000_000)) < int(fraction * 1_000_000))
 
 
+def publish_plays_for_research(
+    spark: SparkSession, data_dir: str, folder: str | None = None, secret: str | None = None, least_listeners: int = 5
+) -> DataFrame:
+    """Write song plays without names, ids or telling places to the new folder ``folder``, and read them back.
+
+    Listeners get the same numbers in every release made with the same ``secret``.
+    Without one, a new secret is drawn and forgotten, so releases can't be linked.
+    """
+    folder = folder or fresh_dir(spark, "research-plays")
+    plays = matched_plays(listen_events(spark, data_dir), catalog_songs(spark, data_dir))
+    plays = stored(plays.select("user_id", "start_time", "location", "song_id", "artist_id"), "located-plays")
+    released = publishing.plays_for_research(plays, secret or secrets.token_hex(32), least_listeners)
+    # Rows leave the order of the log, which would tell the time of day and who played next to whom.
+    released.sortWithinPartitions(*released.columns[1:], "listener").write.parquet(folder)
+    return spark.read.schema(released.schema).parquet(folder)
+
+
 # Reference SQL (DuckDB dialect): rows per event-day partition.
 EVENTS_BY_DAY_SQL = f"SELECT {event_day_sql('ts')} AS day, count(*) AS rows FROM listen_events GROUP BY 1"
