@@ -232,15 +232,22 @@ def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.similar_listeners(listen_events(spark, data_dir))
 
 
+def _report_area(of: str, area: float | None) -> None:
+    print(f"{of}: " + ("only one outcome, no ROC area" if area is None else f"ROC area {area:.3f}"))
+
+
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churn scores of the held-out fifth of users; the ROC area is logged."""
-    scores, _ = ml.churn_model(listen_events(spark, data_dir))
+    """Churn scores of the held-out fifth of users; prints their ROC area."""
+    scores, area = ml.churn_model(listen_events(spark, data_dir))
+    _report_area("Churn among held-out users", area)
     return scores
 
 
 def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores currently free users by their likelihood to upgrade."""
-    return ml.upgrade_propensity(listen_events(spark, data_dir))
+    """Scores currently free users by their likelihood to upgrade soon; prints the ROC area for a past period."""
+    scores, area = ml.upgrade_propensity(listen_events(spark, data_dir))
+    _report_area("Upgrades in the last full period", area)
+    return scores
 
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """The fact against its reference SQL, and the shape of the unsupervised and propensity models."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from playstar.operators import star
+from playstar.functions.calendar import MS_PER_DAY
+from playstar.operators import ml, star
 from playstar.plans import analytics_jobs as A
 from playstar.plans import star_jobs as J
 from playstar.sources.tables import listen_events
@@ -36,3 +39,44 @@ def test_propensity_scores_currently_free_users(spark):
     assert scores and all(current[u] == "free" for u in scores)
     assert all(0.0 <= s <= 1.0 for s in scores.values())
     assert scores == {r[0]: r[1] for r in A.upgrade_propensity(spark, data_dir).collect()}
+
+
+def test_segments_do_not_depend_on_partitions(spark):
+    events, found = listen_events(spark, sf_dir("sf0.01")), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in (3, 16):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            found.append({r[0]: r[1] for r in ml.user_segments(events.repartition(n)).collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
+EVENTS = "userId int, ts long, level string, page string, sessionId int"
+
+
+def test_propensity_learns_what_comes_before_upgrades(spark):
+    # Made-up accounts: whoever opens the premium page pays 15 days later, then asks for help a lot.
+    rng = random.Random(4)
+    rows = []
+    for user in range(300):
+        opens = rng.randrange(0, 400) if user % 2 else None
+        for day in range(0, 400, 3):
+            paid = opens is not None and day >= opens + 15
+            page = "Help" if paid else "GoPremium" if opens is not None and opens <= day else "PlaySong"
+            rows.append((user, day * MS_PER_DAY, "paid" if paid else "free", page, day))
+    events = spark.createDataFrame(rows, EVENTS)
+    scores, area = ml.upgrade_propensity(events, horizon_days=30, end=400 * MS_PER_DAY)
+    got = {r.user_id: r.upgrade_score for r in scores.collect()}
+    last = {r[0]: r for r in rows}
+    assert set(got) == {u for u, r in last.items() if r[2] == "free"}
+    about_to = [s for u, s in got.items() if last[u][3] == "GoPremium"]
+    assert area > 0.6 and about_to and min(about_to) > max(s for u, s in got.items() if last[u][3] == "PlaySong")
+
+
+def test_propensity_without_a_past_or_rows(spark):
+    events = spark.createDataFrame([(1, 5, "free", "Home", 1), (2, 6, "paid", "Home", 1), (3, 7, None, "Home", 1)], EVENTS)
+    scores, area = ml.upgrade_propensity(events)
+    assert [tuple(r) for r in scores.collect()] == [(1, None)] and area is None
+    assert ml.upgrade_propensity(events.limit(0))[0].count() == 0
