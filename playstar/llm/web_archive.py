@@ -28,6 +28,8 @@ CAPTURE = (
 _NAMES = [field.split(" ")[0] for field in CAPTURE.split(", ")]
 _ARROW = pa.schema([(f.split()[0], pa.int64() if f.endswith("long") else pa.string()) for f in CAPTURE.split(", ")])
 _LINE = "\r\n"
+#: Captures that one task merges at a time, as a rule; about 100 MB.
+RANGE_CAPTURES = 200_000
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00:00:00Z", least_bytes: int = 0) -> None:
@@ -141,8 +143,9 @@ def capture_index(archives: DataFrame, ranges: int | None = None) -> DataFrame:
 
     ``archives`` has ``path`` and ``content`` (gzip), as the ``binaryFile`` source
     reads them. Partitions are ranges of keys, in order, and sorted within. Boundaries
-    come from a thousandth of all captures and also use time and place, so many
-    captures of one URL spread over several ranges. A damaged payload is an error.
+    come from a sample and also use time and place, so many captures of one URL spread
+    over several ranges. There are as many ranges as keep each near ``RANGE_CAPTURES``
+    captures, so a task's memory doesn't grow with the archives. A damaged payload is an error.
     Archives without records give no rows.
     """
     spark = archives.sparkSession
@@ -156,7 +159,7 @@ def capture_index(archives: DataFrame, ranges: int | None = None) -> DataFrame:
     path = fresh_dir(spark, "capture-runs")
     archives.select("path", "content").mapInArrow(index, CAPTURE).write.parquet(path)
     captures = spark.read.schema(CAPTURE).parquet(path)
-    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), captures.count() // RANGE_CAPTURES)
     place = ["url_key", "captured_at", "archive", "offset"]
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
