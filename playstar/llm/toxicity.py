@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playstar.llm.words import ALPHANUMERIC, stretches
+from playstar.session import stored
 
 #: Names of groups, by kind. In a counterfactual each name gives way to the next of its kind.
 IDENTITY_TERMS = (
@@ -90,11 +91,11 @@ def fit_toxicity(
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind = pa.list_(pa.int32())
             own, other = list(_features(batch.column("text"))), list(_features(batch.column("text"), swap))
-            yield pa.record_batch(
-                {"toxic": batch.column("toxic"), "own": pa.array(own, kind), "other": pa.array(other, kind)}
-            )
+            # Most texts name no group; their counterfactual is the text itself.
+            other = [None if np.array_equal(a, b) else b for a, b in zip(own, other)]
+            kind = pa.list_(pa.int32())
+            yield pa.record_batch({"toxic": batch.column("toxic"), "own": pa.array(own, kind), "other": pa.array(other, kind)})
 
     known = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic"))
     known = known.where("toxic is not null").withColumn("place", F.xxhash64("text"))
@@ -102,18 +103,45 @@ def fit_toxicity(
     n, last = known.select("place").orderBy("place").limit(rows + 1).agg(F.count("place"), F.max("place")).first()
     if n > rows:
         known = known.where(F.col("place") < last)
-    sample = known.select("text", "toxic").mapInArrow(featurise, "toxic int, own array<int>, other array<int>").toArrow()
-    own, other = (_presence(sample[c]) for c in ("own", "other"))
-    return _fit(own, other, sample["toxic"].to_numpy().astype(np.float64), swap_penalty)
+    features = known.select("text", "toxic").mapInArrow(featurise, "toxic int, own array<int>, other array<int>")
+    sample = stored(features, "labelled-features")
+    n, positive = sample.agg(F.count("toxic"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not n:
+        return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -np.inf)
+    words = sample.select("toxic", F.explode("own").alias("word")).groupBy("word")
+    counts = words.agg(F.count("toxic").cast("int").alias("texts"), F.sum("toxic").cast("int").alias("toxic")).toArrow()
+    word, texts, toxic = (counts[c].to_numpy() for c in ("word", "texts", "toxic"))
+    beyond = _beyond_chance(texts, toxic, n, positive)
+    seen = np.flatnonzero(beyond > -WEAKEST)
+    seen = seen[np.argsort(word[seen])]
+    # Only words that can get a weight reach the driver, by their place among these.
+    return _fit(_presence_of(sample, word[seen]), word[seen], beyond[seen], swap_penalty)
+
+
+def _presence_of(sample: DataFrame, words: np.ndarray) -> pa.Table:
+    """The sample's labels, and which of ``words`` (ascending) each text and its counterfactual have."""
+
+    def places(lists: pa.Array) -> pa.Array:
+        flat, size = lists.flatten().to_numpy(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        at = np.searchsorted(words, flat)
+        known = np.append(words, -1)[at] == flat
+        ends = np.append(0, np.cumsum(known))[np.append(0, np.cumsum(size))]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[known], pa.int32()), mask=lists.is_null())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"toxic": batch["toxic"], "own": places(batch["own"]), "other": places(batch["other"])})
+
+    return sample.mapInArrow(keep, sample.schema).toArrow()
 
 
 def _presence(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, feature) of each entry."""
-    size = pc.list_value_length(lists).to_numpy()
+    """(row, word) of each entry."""
+    size = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
     return np.repeat(np.arange(len(size), dtype=np.int32), size), pc.list_flatten(lists).to_numpy()
 
 
-def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5) -> ToxicityModel:
+def _fit(sample: pa.Table, words: np.ndarray, beyond: np.ndarray, swap_penalty: float, decay: float = 1e-5) -> ToxicityModel:
     """Logistic regression by gradient steps (Adam) until the loss settles.
 
     A word's weight decays the faster, the less its presence goes with the label beyond
@@ -121,21 +149,15 @@ def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5
     of thousands of words and few toxic texts, such words would learn the training
     texts by heart.
     """
-    size, n = 1 << FEATURE_BITS, len(toxic)
-    weights = np.zeros(size)
-    if not n:
-        return ToxicityModel(weights.astype(np.float32), -np.inf)
-    beyond = _beyond_chance(own, toxic, size)
-    seen = beyond > -WEAKEST
-    decays = decay * np.exp(-2 * np.minimum(beyond[seen], 0))
-    number = np.cumsum(seen) - 1
-    (row, word), (row2, word2) = ((r[seen[w]], number[w[seen[w]]]) for r, w in (own, other))
-    k = int(seen.sum()) + 1
+    toxic = sample["toxic"].to_numpy().astype(np.float64)
+    (row, word), (row2, word2) = (_presence(sample[c]) for c in ("own", "other"))
+    decays = decay * np.exp(-2 * np.minimum(beyond, 0))
+    n, k = len(toxic), len(words) + 1
     w, m, v = np.zeros(k), np.zeros(k), np.zeros(k)
     rate = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
     w[-1] = np.log(rate / (1 - rate))
-    changed = np.unique(np.concatenate([row[:0], np.flatnonzero(_differs(own, other, n))]))
-    pairs = np.isin(row, changed), np.isin(row2, changed)
+    changed = np.flatnonzero(sample["other"].is_valid().to_numpy())
+    swapped = np.isin(row, changed)
     last, step = np.inf, 0
     while True:
         step += 1
@@ -144,13 +166,13 @@ def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5
         gradient = np.append(np.bincount(word, error[row], k - 1), error.sum())
         loss = -np.mean(np.log(np.where(toxic > 0, score, 1 - score) + 1e-12))
         if len(changed):
-            twin = _sigmoid(np.bincount(row2[pairs[1]], w[word2[pairs[1]]], n) + w[-1])
+            twin = _sigmoid(np.bincount(row2, w[word2], n) + w[-1])
             gap = np.zeros(n)
             gap[changed] = score[changed] - twin[changed]
             loss += swap_penalty * np.mean(gap**2)
             pull, push = (2 * swap_penalty / n * gap * s * (1 - s) for s in (score, twin))
-            gradient[:-1] += np.bincount(word[pairs[0]], pull[row[pairs[0]]], k - 1)
-            gradient[:-1] -= np.bincount(word2[pairs[1]], push[row2[pairs[1]]], k - 1)
+            gradient[:-1] += np.bincount(word[swapped], pull[row[swapped]], k - 1)
+            gradient[:-1] -= np.bincount(word2, push[row2], k - 1)
             gradient[-1] += (pull - push).sum()
         gradient[:-1] += decays * w[:-1]
         loss += (decays * w[:-1] ** 2).sum() / 2
@@ -160,16 +182,18 @@ def _fit(own, other, toxic: np.ndarray, swap_penalty: float, decay: float = 1e-5
             if last - loss < 1e-3 * abs(last):
                 break
             last = loss
-    weights[np.flatnonzero(seen)] = w[:-1]
-    return ToxicityModel(weights.astype(np.float32), float(w[-1]))
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    weights[words] = w[:-1]
+    return ToxicityModel(weights, float(w[-1]))
+
 
+def _beyond_chance(with_word: np.ndarray, both: np.ndarray, n: int, positive: int) -> np.ndarray:
+    """By how much each word's likelihood ratio against independence exceeds what chance gives the best of all words.
 
-def _beyond_chance(own, toxic: np.ndarray, size: int) -> np.ndarray:
-    """By how much each word's likelihood ratio against independence exceeds what chance gives the best of all words."""
-    with_word = np.bincount(own[1], minlength=size)
-    both = np.bincount(own[1], toxic[own[0]], size)
-    n, positive = len(toxic), toxic.sum()
-    ratio = np.zeros(size)
+    ``with_word`` of the ``n`` texts have the word, ``both`` of them are among the ``positive`` toxic ones.
+    """
+    with_word, both = with_word.astype(np.float64), both.astype(np.float64)
+    ratio = np.zeros(len(both))
     for cell, row, column in (
         (both, with_word, positive),
         (with_word - both, with_word, n - positive),
@@ -177,12 +201,7 @@ def _beyond_chance(own, toxic: np.ndarray, size: int) -> np.ndarray:
         (n - positive - with_word + both, n - with_word, n - positive),
     ):
         ratio += 2 * cell * np.log(np.maximum(cell, 1e-9) * n / np.maximum(row * column, 1e-9))
-    return ratio - 2 * np.log(max(2, np.count_nonzero(with_word)))
-
-
-def _differs(own, other, n: int) -> np.ndarray:
-    """Whether a text's features differ from its counterfactual's, told by their sums, which are whole numbers."""
-    return np.bincount(own[0], own[1], n) != np.bincount(other[0], other[1], n)
+    return ratio - 2 * np.log(max(2, len(with_word)))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import corpus_pipeline
 from playstar.llm import queries
 from playstar.llm.quality import STATISTICS, judge_quality, text_statistics
 from playstar.llm.source_mix import mix_sources, with_size
+from playstar.llm import toxicity
 from playstar.llm.toxicity import fit_toxicity, score_toxicity
 from tests.conftest import sf_dir
 
@@ -67,3 +68,14 @@ def test_toxicity_from_few_labels(spark):
     scored = score_toxicity(spark.createDataFrame(test, "text string, toxic int"), model).collect()
     toxic, clean = ([r.toxicity for r in scored if r.toxic == t] for t in (1, 0))
     assert sum(a > b for a in toxic for b in clean) > 0.9 * len(toxic) * len(clean)
+
+
+def test_only_words_that_can_get_a_weight_leave_the_executors(spark, monkeypatch):
+    fitted, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda sample, *rest: fitted.append(sample) or fit(sample, *rest))
+    # Made-up texts: each has fifty words of its own, and every fourth is marked as toxic by one word.
+    rows = [(" ".join(f"w{i}x{j}" for j in range(50)) + (" grumblefoot" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sum(map(len, fitted[0]["own"].to_pylist())) < 100
+    scored = score_toxicity(spark.createDataFrame([("you grumblefoot",), ("you",)], "text string"), model).collect()
+    assert scored[0].toxicity > 0.5 > scored[1].toxicity
