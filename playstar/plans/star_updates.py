@@ -7,7 +7,9 @@ so it may be stopped anywhere and run again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.functions.conform import too_wide
@@ -31,11 +33,22 @@ def _judged_files(files: DataFrame) -> DataFrame:
     return stored(judged.withColumn("reason", F.coalesce("reason", wide)), "judged-files")
 
 
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``known`` lacks, NULL equal to NULL.
+
+    Both sides are sorted and merged: copying one of them to every task would bring it to the
+    driver, once for each of many small loads.
+    """
+    there = known.toDF(*(f"_{c}" for c in known.columns)).hint("merge")
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in rows.columns))
+    return rows.distinct().join(there, same, "left_anti")
+
+
 def _write_songs(store: StarStore, judged: DataFrame) -> dict[str, DataFrame]:
     """Write good song files, their songs and new artists, and the bad files."""
     songs = store.write("staging_songs", song_catalog.good_rows(judged))
     store.write("songs", star.build_songs(songs))
-    artists = store.write("artists", star.build_artists(songs).subtract(store.read("artists")))
+    artists = store.write("artists", new_rows(star.build_artists(songs), store.read("artists")))
     bad = store.write("staging_songs_quarantine", song_catalog.bad_rows(judged))
     return {"songs": songs, "set_aside": bad, "new_artists": artists}
 
@@ -44,9 +57,8 @@ def _write_events(store: StarStore, judged: DataFrame) -> dict[str, DataFrame]:
     """Write good log lines, their new users and times, and the bad lines."""
     events = store.write("staging_events", event_log.good_rows(judged))
     bad = store.write("staging_events_quarantine", event_log.bad_rows(judged))
-    # Set difference treats NULLs as equal and keeps each row once.
-    users = store.write("users", star.build_users(events).subtract(store.read("users")))
-    times = events.select(F.col("ts").alias("start_time")).subtract(store.read("time").select("start_time"))
+    users = store.write("users", new_rows(star.build_users(events), store.read("users")))
+    times = new_rows(events.select(F.col("ts").alias("start_time")), store.read("time").select("start_time"))
     times = store.write("time", star.build_time(times.withColumnRenamed("start_time", "ts")))
     return {"events": events, "set_aside": bad, "new_users": users, "new_times": times}
 
@@ -54,7 +66,7 @@ def _write_events(store: StarStore, judged: DataFrame) -> dict[str, DataFrame]:
 def _write_plays(store: StarStore, events: DataFrame, songs: DataFrame) -> tuple[DataFrame, int]:
     """Write the plays of ``events`` that match ``songs``; returns them and an id above theirs."""
     start = store.next_songplay_id()
-    plays = store.write("songplays", star.build_songplays(events, songs, start))
+    plays = store.write("songplays", star.build_songplays(events, songs.hint("merge"), start))
     top = plays.agg(F.max("songplay_id")).first()[0]
     return plays, start if top is None else top + 1
 
@@ -116,8 +128,8 @@ def extend_song_catalog(spark: SparkSession, data_dir: str, root: str | None = N
 
 
 def _figures(store: StarStore, label: str, *names: str) -> DataFrame:
-    """One row per load that counted ``names``."""
-    return store.ledger().where(F.col("figures")[names[0]].isNotNull()).select(
+    """One row per load that counted ``names``, in the order of the loads."""
+    return store.ledger().where(F.col("figures")[names[0]].isNotNull()).orderBy("place").select(
         F.col("label").alias(label), *(F.col("figures")[name].alias(name) for name in names)
     )
 
