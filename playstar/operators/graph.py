@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playstar.operators.components import connected_components
 from playstar.operators.popularity import PLAY_PAGE
-from playstar.session import checkpoint_root
+from playstar.session import checkpoint_root, stored
 
 
 def listening_edges(events: DataFrame) -> DataFrame:
@@ -68,47 +68,40 @@ def artist_colisten_rank(
     u's artists, sum_b r(b) w(b, a) / W(b) = sum over a's users of T(u), minus
     deg(a) * x(a). Each iteration is therefore two passes over the bipartite
     edges. Iterates until no rank moves by more than ``tolerance``.
+
+    Artists go by number, and the edges are laid out twice, by artist and by user, so that an
+    iteration moves sums only. Artists without co-listeners have their final rank from the
+    start. The others start near theirs: a walk without jumps visits b in proportion to W(b).
     """
     spark: SparkSession = events.sparkSession
-    edges = _materialize(listening_edges(events).repartition("user_id"))
-    user_degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = stored(listening_edges(events), "listeners")
+    names = stored(pairs.select("artist").distinct().withColumn("node", F.monotonically_increasing_id()), "artists")
+    by_user = _materialize(pairs.join(names, "artist").select("user_id", "node").repartition(parts, "user_id"))
+    by_artist = _materialize(by_user.repartition(parts, "node"))
+    user_degree = by_user.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
     artists = _materialize(
-        edges.join(user_degree, "user_id")
-        .groupBy("artist")
+        by_user.join(user_degree, "user_id")
+        .groupBy("node")
         .agg(F.count(F.lit(1)).alias("deg"), F.sum(F.col("k") - 1).cast("double").alias("w_out"))
+        .repartition(parts, "node")
     )
-    n = artists.count()
+    n, alone, weight = artists.agg(F.count(F.lit(1)), F.count_if(F.col("w_out") == 0), F.sum("w_out")).first()
     if n == 0:
         return spark.createDataFrame([], "artist string, rank double")
-    ranks = _materialize(artists.select("artist", "deg", "w_out", F.lit(1.0 / n).alias("rank")))
-    dangling = ranks.agg(F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("rank"))), F.lit(0.0))).first()[0]
+    base = (1.0 - damping) / (n - damping * alone)
+    share = damping * (1.0 - alone * base) / (weight or 1.0)
+    ranks = artists.withColumn("rank", F.lit(base) + F.lit(share) * F.col("w_out"))
+    x = F.when(F.col("w_out") > 0, F.col("rank") / F.col("w_out")).otherwise(0.0)
     while True:
-        x = ranks.where(F.col("w_out") > 0).select("artist", (F.col("rank") / F.col("w_out")).alias("x"))
-        per_user = edges.join(x, "artist").groupBy("user_id").agg(F.sum("x").alias("t"))
-        inflow = edges.join(per_user, "user_id").groupBy("artist").agg(F.sum("t").alias("y"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        updated = _materialize(
-            ranks.join(inflow, "artist", "left")
-            .join(x, "artist", "left")
-            .select(
-                "artist",
-                "deg",
-                "w_out",
-                "rank",
-                (
-                    F.lit(base)
-                    + F.lit(damping)
-                    * (F.coalesce(F.col("y"), F.lit(0.0)) - F.col("deg") * F.coalesce(F.col("x"), F.lit(0.0)))
-                ).alias("new_rank"),
-            )
-        )
-        delta, dangling = updated.agg(
-            F.max(F.abs(F.col("new_rank") - F.col("rank"))),
-            F.coalesce(F.sum(F.when(F.col("w_out") == 0, F.col("new_rank"))), F.lit(0.0)),
-        ).first()
-        ranks = updated.select("artist", "deg", "w_out", F.col("new_rank").alias("rank"))
+        per_user = by_artist.join(ranks.select("node", x.alias("x")), "node").groupBy("user_id").agg(F.sum("x").alias("t"))
+        inflow = by_user.join(per_user, "user_id").groupBy("node").agg(F.sum("t").alias("y"))
+        moved = F.lit(base) + F.lit(damping) * (F.col("y") - F.col("deg") * x)
+        updated = _materialize(ranks.join(inflow, "node").select("node", "deg", "w_out", "rank", moved.alias("new_rank")))
+        delta = updated.agg(F.max(F.abs(F.col("new_rank") - F.col("rank")))).first()[0]
+        ranks = updated.select("node", "deg", "w_out", F.col("new_rank").alias("rank"))
         if delta <= tolerance:
-            return ranks.select("artist", "rank")
+            return ranks.join(names, "node").select("artist", "rank")
 
 
 def listener_communities(events: DataFrame, least_gain: float = 1e-5) -> DataFrame:

@@ -1,7 +1,29 @@
 """What one task or the driver holds stays small on large inputs."""
 
+import numpy as np
+
+from playstar.operators import graph
 from playstar.plans.star_updates import new_rows
 
+PLAYS = "userId int, artist string, page string"
+
+
+def test_artist_ranks_solve_their_equations_and_iterations_move_no_names(spark, monkeypatch):
+    moved, materialize = [], graph._materialize
+    monkeypatch.setattr(graph, "_materialize", lambda df: moved.append(df.columns) or materialize(df))
+    plays = {(1, "a"), (1, "b"), (1, "c"), (2, "b"), (2, "c"), (3, "d"), (4, "e"), (4, "f"), (5, "c"), (5, "e")}
+    events = spark.createDataFrame([(u, a, "PlaySong") for u, a in sorted(plays)], PLAYS)
+    ranks = {r.artist: r["rank"] for r in graph.artist_colisten_rank(events).collect()}
+    names = sorted(ranks)
+    listens = np.array([[float((u, a) in plays) for a in names] for u in range(1, 6)])
+    weights = listens.T @ listens
+    np.fill_diagonal(weights, 0)
+    out = weights.sum(axis=1)
+    moves = np.where(out[:, None] > 0, weights / np.maximum(out, 1)[:, None], 1 / len(names))
+    expected = np.linalg.solve(np.eye(len(names)) - 0.85 * moves.T, np.full(len(names), 0.15 / len(names)))
+    assert np.allclose([ranks[a] for a in names], expected, atol=1e-9)
+    assert moved and not any("artist" in columns for columns in moved)
+
 
 def test_new_rows_are_found_without_copies_to_each_task(spark, capsys):
     kind = "user_id int, level string"
