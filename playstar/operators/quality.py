@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import FractionalType, StringType
 
 from playstar.functions.calendar import event_day
 from playstar.functions.json_values import is_blank
@@ -13,9 +13,24 @@ from playstar.operators.star import matched_plays
 from playstar.schemas import STAGING_EVENTS
 
 
+#: Wide rows that one task compares, as a rule; about 100 MB.
+ROWS_AT_ONCE = 100_000
+
+
+def distinct_rows(rows: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
+    """One copy of each distinct row, NULL equal to NULL in every column.
+
+    Equal rows meet in one of as many tasks as keep about ``at_once`` rows each. A plain
+    ``distinct`` first gathers the different rows of each part of the input, however large.
+    """
+    # Equal floats may differ in their bits, so rows are dealt by the other columns.
+    exact = [f.name for f in rows.schema.fields if not isinstance(f.dataType, FractionalType)]
+    return rows.repartition(rows.count() // at_once + 1, *(exact or rows.columns)).distinct()
+
+
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One copy of each distinct event row, NULL equal to NULL in every column."""
-    return events.distinct()
+    return distinct_rows(events)
 
 
 def column_quality_profile(table: DataFrame) -> DataFrame:

@@ -1,13 +1,24 @@
 """What one task or the driver holds stays small on large inputs."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from playstar.operators import graph
+from playstar.operators import graph, popularity
+from playstar.operators.quality import distinct_rows
 from playstar.plans.star_updates import new_rows
 
 PLAYS = "userId int, artist string, page string"
 
 
+def test_distinct_rows_are_compared_in_small_parts(spark):
+    rows = spark.range(6000, numPartitions=1).select(
+        (F.col("id") % 3000).alias("a"), F.when(F.col("id") % 2 == 0, "even").alias("b"), (F.col("id") % 3000 / 7).cast("float").alias("c")
+    )
+    found = distinct_rows(rows, at_once=500)
+    parts = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(parts) == 3000 and max(parts) < 1000
+
+
 def test_artist_ranks_solve_their_equations_and_iterations_move_no_names(spark, monkeypatch):
     moved, materialize = [], graph._materialize
     monkeypatch.setattr(graph, "_materialize", lambda df: moved.append(df.columns) or materialize(df))
