@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar.functions.calendar import event_day, month_of, week_start, year_of
+from playstar.operators.quality import distinct_rows
 from playstar.operators.sequences import consecutive_pairs
 from playstar.operators.star import SONGPLAYS_CTE_SQL, event_day_sql, wall_clock_sql
 
@@ -68,7 +69,7 @@ def next_song_transitions(events: DataFrame) -> DataFrame:
     """
     # The row filter commutes with removing exact repeats, so it runs first and
     # only play rows are shuffled for the all-column distinct.
-    plays = logged_plays(events).where(F.col("ts").isNotNull()).distinct()
+    plays = distinct_rows(logged_plays(events).where(F.col("ts").isNotNull()))
     pairs = consecutive_pairs(
         plays.select("sessionId", "ts", "iteminSession", "song", "artist"),
         "sessionId",

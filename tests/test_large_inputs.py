@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from playstar.operators import graph, popularity
-from playstar.operators.quality import distinct_rows
+from playstar.operators.quality import dedupe_events, distinct_rows
 from playstar.plans.star_updates import new_rows
 
 PLAYS = "userId int, artist string, page string"
@@ -19,6 +19,19 @@ def test_distinct_rows_are_compared_in_small_parts(spark):
     assert sum(parts) == 3000 and max(parts) < 1000
 
 
+def test_whole_events_are_not_gathered_before_they_are_dealt(spark, monkeypatch, capsys):
+    kind = "userId int, sessionId int, ts long, iteminSession int, song string, artist string, page string, length float"
+    events = spark.createDataFrame([(1, 1, t, 0, "s", "a", "PlaySong", 2.5) for t in (5, 5, 6)], kind)
+    dedupe_events(events).explain()
+    pairs = popularity.consecutive_pairs
+    monkeypatch.setattr(popularity, "consecutive_pairs", lambda rows, *rest: rows.explain() or pairs(rows, *rest))
+    assert [r.transitions for r in popularity.next_song_transitions(events).collect()] == [1]
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(plans) == 2
+    for plan in plans:
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_artist_ranks_solve_their_equations_and_iterations_move_no_names(spark, monkeypatch):
     moved, materialize = [], graph._materialize
     monkeypatch.setattr(graph, "_materialize", lambda df: moved.append(df.columns) or materialize(df))
